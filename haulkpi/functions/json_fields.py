@@ -1,7 +1,8 @@
 """Field extraction from JSON records with primary/fallback spellings.
 
-A record is parsed once per row into a VARIANT (``try_parse_json``); every field
-is then a cheap binary lookup. The rules:
+A record is parsed once per row with ``from_json`` into a struct whose leaves
+are all strings (one leaf per primary or fallback path), so the parser keeps
+each raw value's text and later conversions decide what it means. The rules:
 
 * A field takes its primary path when present and not JSON null, else its
   fallback path (or a constant default). The choice is made on the raw JSON
@@ -32,51 +33,78 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def parse_document(json_text: Column) -> Column:
-    """Parse JSON text once into a VARIANT; invalid JSON gives NULL."""
+    """Parse JSON text into a VARIANT (for documents without a fixed field list)."""
     return F.try_parse_json(json_text)
 
 
-def raw_text_sql(doc: str, path: str) -> str:
-    """SQL for the text of the value at a dotted path; NULL when absent or JSON null.
+def record_schema(paths: list[str] | set[str]) -> str:
+    """DDL of a struct holding every dotted path as a string leaf.
 
-    Strings come back exactly, numbers as decimal text, booleans as
-    ``true``/``false`` and objects or arrays as their JSON text (see
-    ``text_sql``). Reading straight to text avoids materialising an
-    intermediate VARIANT per field.
+    ``from_json`` with this schema reads strings exactly, numbers and booleans
+    as their JSON text and objects or arrays as JSON text; a scalar where an
+    object is expected nulls only that nested field.
     """
-    return f"try_variant_get({doc}, '$.{path}', 'string')"
+    top: dict[str, set[str]] = {}
+    for path in paths:
+        head, _, tail = path.partition(".")
+        top.setdefault(head, set())
+        if tail:
+            top[head].add(tail)
+    parts = []
+    for head in sorted(top):
+        if top[head]:
+            inner = ",".join(f"`{t}`:string" for t in sorted(top[head]))
+            parts.append(f"`{head}`:struct<{inner}>")
+        else:
+            parts.append(f"`{head}`:string")
+    return "struct<" + ",".join(parts) + ">"
+
+
+def parse_record(json_text: Column, paths) -> Column:
+    """Parse JSON text once into the string-leaf struct of ``paths`` (invalid JSON gives NULLs)."""
+    return F.from_json(json_text, record_schema(paths), {"mode": "PERMISSIVE"})
+
+
+def raw_text_sql(rec: str, path: str) -> str:
+    """SQL for the text of the value at a dotted path of the parsed record.
+
+    NULL exactly when the path is absent or JSON null (or runs through a
+    non-object).
+    """
+    return rec + "".join(f".`{part}`" for part in path.split("."))
 
 
-def raw_text(doc: Column, path: str) -> Column:
-    return F.try_variant_get(doc, "$." + path, "string")
+def raw_text(rec: Column, path: str) -> Column:
+    return F.expr(raw_text_sql("_rec", path))
 
 
-def _container_sql(doc: str, path: str) -> str:
-    return f"schema_of_variant(variant_get({doc}, '$.{path}', 'variant')) RLIKE '^(OBJECT|ARRAY)'"
+def _container_sql(source: str, path: str) -> str:
+    return f"schema_of_variant(variant_get(try_parse_json({source}), '$.{path}', 'variant')) RLIKE '^(OBJECT|ARRAY)'"
 
 
-def choose_text_sql(doc: str, primary: str, fallback: str | None) -> str:
+def choose_text_sql(rec: str, primary: str, fallback: str | None) -> str:
     """Text of the primary path when present and not null, else of the fallback path."""
-    first = raw_text_sql(doc, primary)
+    first = raw_text_sql(rec, primary)
     if fallback is None:
         return first
-    return f"coalesce({first}, {raw_text_sql(doc, fallback)})"
+    return f"coalesce({first}, {raw_text_sql(rec, fallback)})"
 
 
-def choose_text(doc: Column, primary: str, fallback: str | None) -> Column:
-    first = raw_text(doc, primary)
-    return first if fallback is None else F.coalesce(first, raw_text(doc, fallback))
+def choose_text(rec: Column, primary: str, fallback: str | None) -> Column:
+    return F.expr(choose_text_sql("_rec", primary, fallback))
 
 
-def text_sql(doc: str, chosen: str, primary: str, fallback: str | None) -> str:
+def text_sql(rec: str, chosen: str, primary: str, fallback: str | None, source: str = "record_json") -> str:
     """Text conversion: strings exact, numbers as decimal text, objects/arrays NULL.
 
-    Only text that starts with a brace or bracket pays for the type check.
+    Parsed text cannot tell a JSON object from a string that starts with a
+    brace, so only text starting with a brace or bracket pays for a typed look
+    at the source JSON.
     """
-    container = _container_sql(doc, primary)
+    container = _container_sql(source, primary)
     if fallback is not None:
-        container = (f"(CASE WHEN {raw_text_sql(doc, primary)} IS NOT NULL "
-                     f"THEN {container} ELSE {_container_sql(doc, fallback)} END)")
+        container = (f"(CASE WHEN {raw_text_sql(rec, primary)} IS NOT NULL "
+                     f"THEN {container} ELSE {_container_sql(source, fallback)} END)")
     return (f"CASE WHEN substr({chosen}, 1, 1) IN ('{{', '[') AND {container} "
             f"THEN CAST(NULL AS STRING) ELSE {chosen} END")
 
@@ -98,10 +126,10 @@ def date_sql(chosen: str) -> str:
     return f"CASE WHEN {chosen} RLIKE '{DATE_TEXT}' THEN try_cast({chosen} AS DATE) END"
 
 
-def convert_sql(doc: str, chosen: str, kind: str, primary: str, fallback: str | None) -> str:
+def convert_sql(rec: str, chosen: str, kind: str, primary: str, fallback: str | None) -> str:
     """SQL converting the chosen raw text to the silver type ``kind``."""
     if kind == "string":
-        return text_sql(doc, chosen, primary, fallback)
+        return text_sql(rec, chosen, primary, fallback)
     if kind == "double":
         return double_sql(chosen)
     if kind == "timestamp":

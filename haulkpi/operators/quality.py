@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from haulkpi.functions import json_fields as jf
 from haulkpi.functions.instants import utc_to_local_date
 from haulkpi.operators.joins import broadcast_if_bounded
-from haulkpi.operators.silver import ENTITY_SPECS, TICKET_FIELDS, field_parts
+from haulkpi.operators.silver import ALL_PATHS, ENTITY_SPECS, TICKET_FIELDS, field_parts
 from haulkpi.operators.versions import record_identity
 
 
@@ -160,7 +160,7 @@ def orphan_references(bronze: DataFrame) -> DataFrame:
                            F.struct(F.lit(name).alias("relationship"), F.lit(parent).alias("parent"),
                                     field_parts(spec)[2].alias("ref"))))
     parsed = (bronze.where(F.col("entity").isin(list(ENTITY_SPECS)))
-              .select("entity", jf.parse_document(F.col("record_json")).alias("_doc"))
+              .select("entity", "record_json", jf.parse_record(F.col("record_json"), ALL_PATHS).alias("_rec"))
               .select("entity", own_id.alias("own_id"),
                       F.filter(F.array(*refs), lambda r: r.isNotNull()).alias("_refs"))
               .persist())
@@ -185,17 +185,17 @@ def orphan_references(bronze: DataFrame) -> DataFrame:
 
 def tickets_utc(bronze: DataFrame, zone: str = "America/Chicago") -> DataFrame:
     """Ticket lifecycle times as UTC instants (offsets honoured) and a local service date."""
-    doc = F.col("_doc")
+    rec = F.col("_rec")
     names = ("check_in_ts", "loaded_ts", "ticket_ts", "dispatch_assigned_ts", "pod_ts")
     cols = []
     for f in TICKET_FIELDS:
         if f.name == "ticket_id":
             cols.append(field_parts(f)[2].alias("ticket_id"))
         elif f.name in names:
-            chosen = jf.choose_text(doc, f.primary, f.fallback)
+            chosen = jf.choose_text(rec, f.primary, f.fallback)
             cols.append(jf.text_to_utc_timestamp(chosen).alias(f.name))
     rows = (bronze.where(F.col("entity") == "tickets")
-            .select(jf.parse_document(F.col("record_json")).alias("_doc"))
+            .select("record_json", jf.parse_record(F.col("record_json"), ALL_PATHS).alias("_rec"))
             .select(*cols))
     first = F.coalesce("ticket_ts", "loaded_ts", "check_in_ts")
     return rows.select("ticket_id", *names, utc_to_local_date(first, zone).alias("service_date_local"))

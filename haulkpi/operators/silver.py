@@ -2,9 +2,10 @@
 
 One specification drives all six tables. Each bronze row of an entity gives
 exactly one silver row (nothing is deduplicated here; see ``versions`` for the
-latest-version view). The record is parsed once per row into a VARIANT and
-every column is a path lookup, a primary/fallback choice on the raw value, and
-a strict conversion (see ``haulkpi.functions.json_fields``).
+latest-version view). The record is parsed once per row with ``from_json`` into
+a struct of string leaves (one per path in the specification); every column is
+then a primary/fallback choice on the raw text and a strict conversion (see
+``haulkpi.functions.json_fields``).
 
 Plan shape: bronze scan with ``entity = e`` pushed down, one projection, no
 shuffle.
@@ -124,7 +125,15 @@ SILVER_TABLES = {table: entity for entity, (table, _, _) in ENTITY_SPECS.items()
 _SPARK_TYPES = {"string": "string", "double": "double", "timestamp": "timestamp_ntz", "date": "date"}
 
 
-def field_sql(field: Field, doc: str = "_doc") -> tuple[str, str | None, str]:
+def record_paths(fields) -> set[str]:
+    """Every primary and fallback path of a field specification."""
+    return {p for f in fields for p in (f.primary, f.fallback) if p}
+
+
+ALL_PATHS = sorted(set().union(*(record_paths(fields) for _, fields, _ in ENTITY_SPECS.values())))
+
+
+def field_sql(field: Field, doc: str = "_rec") -> tuple[str, str | None, str]:
     """SQL for (primary raw text, fallback raw text or None, converted value) of a field.
 
     Raw text is NULL exactly when the path is absent or JSON null. Each column
@@ -144,7 +153,7 @@ def field_sql(field: Field, doc: str = "_doc") -> tuple[str, str | None, str]:
 
 
 def field_parts(field: Field) -> tuple[Column, Column | None, Column]:
-    """Column forms of ``field_sql`` over a VARIANT column named ``_doc``."""
+    """Column forms of ``field_sql`` over a parsed-record column ``_rec`` (and ``record_json``)."""
     primary, fallback, value = field_sql(field)
     return F.expr(primary), (F.expr(fallback) if fallback else None), F.expr(value)
 
@@ -158,15 +167,19 @@ def normalise(bronze: DataFrame, entity: str, keep: list[str] | None = None) ->
 
     ``keep`` names bronze columns to carry along (prefixed ``bronze_``), e.g.
     ``pulled_at`` for history or version selection.
+
+    The typed row is emitted by one generator (``inline`` of a one-element
+    array). Filters that downstream operators place on typed columns (such as
+    "has a service date") then stay above the parse instead of being pushed
+    into the scan, where they would parse every record a second time.
     """
     _, fields, _ = ENTITY_SPECS[entity]
-    rows = bronze.where(F.col("entity") == F.lit(entity))
-    doc = jf.parse_document(F.col("record_json"))
     carried = [F.col(c).alias(f"bronze_{c}") for c in (keep or [])]
-    return rows.select(*carried, doc.alias("_doc")).select(
-        *[F.col(f"bronze_{c}") for c in (keep or [])],
-        *[field_column(f) for f in fields],
-    )
+    typed = F.struct(*carried, *[field_column(f) for f in fields])
+    return (bronze.where(F.col("entity") == F.lit(entity))
+            .select(jf.parse_record(F.col("record_json"), record_paths(fields)).alias("_rec"), "record_json",
+                    *(keep or []))
+            .select(F.inline(F.array(typed))))
 
 
 def silver_tickets(bronze: DataFrame) -> DataFrame:
@@ -216,7 +229,7 @@ def normalisation_quality(bronze: DataFrame) -> DataFrame:
                      F.count_if(p.isNull() & fb.isNotNull()).alias(f"b{i}"),
                      F.count_if(F.coalesce(p, fb).isNotNull() & v.isNull()).alias(f"x{i}")]
         totals = (bronze.where(F.col("entity") == F.lit(entity))
-                  .select(jf.parse_document(F.col("record_json")).alias("_doc"))
+                  .select(jf.parse_record(F.col("record_json"), record_paths(fields)).alias("_rec"), "record_json")
                   .select(*projected)
                   .agg(*sums))
         rows = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"n{i}").alias("nulls"),

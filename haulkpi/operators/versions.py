@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulkpi.functions import json_fields as jf
-from haulkpi.operators.silver import ENTITY_SPECS, field_parts, normalise
+from haulkpi.operators.silver import ALL_PATHS, ENTITY_SPECS, field_parts, normalise
 
 
 def _field(entity: str, name: str):
@@ -36,7 +36,7 @@ def record_identity(bronze: DataFrame) -> DataFrame:
         record_id = F.when(is_entity, rid) if record_id is None else record_id.when(is_entity, rid)
         updated = F.when(is_entity, upd) if updated is None else updated.when(is_entity, upd)
     known = bronze.where(F.col("entity").isin(list(ENTITY_SPECS)))
-    return (known.select("*", jf.parse_document(F.col("record_json")).alias("_doc"))
+    return (known.select("*", jf.parse_record(F.col("record_json"), ALL_PATHS).alias("_rec"))
             .select("entity", record_id.alias("record_id"), updated.alias("updated_at"),
                     "pulled_at", "record_json", "window_start", "window_end", "record_updated_at"))
 

@@ -139,7 +139,7 @@ def run_sync(wh: Warehouse, settings: RunSettings) -> SyncResult:
     pulled_at = settings.resolved_pulled_at()
     windows = sync_windows(config, wh.sync_state(), end_at=end_at, entities=requested,
                            start_at=settings.sync_start, window_days=settings.window_days)
-    pages = wh.table("api_pages")
+    pages = wh.pages()
     fetches = pg.fetch_validation(pages, config, settings.max_pages)
     status = _window_status(windows, fetches).persist()
     stop = _stop_key(status)
@@ -181,7 +181,7 @@ def run_sync(wh: Warehouse, settings: RunSettings) -> SyncResult:
 def land_bronze(wh: Warehouse, pulled_at: dt.datetime, max_pages: int = 2000) -> DataFrame:
     """Append every record of every valid fetch (all windows) to bronze; returns the rows."""
     config = wh.table("entity_config")
-    pages = wh.table("api_pages")
+    pages = wh.pages()
     fetches = pg.fetch_validation(pages, config, max_pages)
     landing_pages = pages.join(fetches.where("valid").select("fetch_id"), "fetch_id", "left_semi")
     bronze = pg.bronze_rows(pg.page_records(pg.parse_pages(landing_pages, config)), F.lit(pulled_at))
@@ -191,14 +191,14 @@ def land_bronze(wh: Warehouse, pulled_at: dt.datetime, max_pages: int = 2000) ->
 
 def validate_fetches(wh: Warehouse, max_pages: int = 2000) -> DataFrame:
     """Fetch-chain report; invalid fetches are also written to a quarantine table."""
-    report = pg.fetch_validation(wh.table("api_pages"), wh.table("entity_config"), max_pages)
+    report = pg.fetch_validation(wh.pages(), wh.table("entity_config"), max_pages)
     wh.store.overwrite("quarantine_fetches", report.where(~F.col("valid")))
     return report
 
 
 def unnest_pages(wh: Warehouse) -> DataFrame:
     """Records of valid pages; invalid pages are quarantined with their payload."""
-    parsed = pg.parse_pages(wh.table("api_pages"), wh.table("entity_config"))
+    parsed = pg.parse_pages(wh.pages(), wh.table("entity_config"))
     wh.store.overwrite("quarantine_pages",
                        parsed.where(F.col("page_reason").isNotNull())
                        .select("page_id", "fetch_id", "entity", "window_start", "window_end",

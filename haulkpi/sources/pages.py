@@ -45,8 +45,8 @@ def parse_pages(pages: DataFrame, entity_config: DataFrame) -> DataFrame:
     config = entity_config.select("entity", "root_path", "page_info_path", "updated_at_field")
     rows = pages.join(config, "entity", "left")
     doc = jf.parse_document(F.col("payload"))
-    errors = jf.raw_text(doc, "errors")
-    data = jf.raw_text(doc, "data")
+    errors = F.try_variant_get(doc, "$.errors", "string")
+    data = F.try_variant_get(doc, "$.data", "string")
     nodes = _json_at(F.col("payload"), _path(F.col("root_path")))
     info = _json_at(F.col("payload"), _path(F.col("page_info_path")))
     has_errors = errors.isNotNull() & ~errors.isin("[]", "{}", "")
