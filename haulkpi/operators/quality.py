@@ -142,45 +142,47 @@ RELATIONSHIPS = (
 def orphan_references(bronze: DataFrame) -> DataFrame:
     """Child rows whose reference matches no parent id, per documented relationship.
 
-    One pass over bronze extracts each row's own id and its references; child
-    references are counted per distinct value before they meet the distinct
-    parent ids, so a hot reference never skews the join.
+    One pass over bronze: every row emits its own id as a parent key and each of
+    its references as a child key, both keyed by (parent entity, value). One
+    aggregate per key (combined map-side, so a hot reference never skews a
+    task) tells whether a parent exists and how many child rows of each
+    relationship point at it; a final one-row aggregate sums the orphans.
     """
-
     own_id: Column | None = None
     for entity, (_, fields, id_col) in ENTITY_SPECS.items():
         spec = next(f for f in fields if f.name == id_col)
         value = F.when(F.col("entity") == entity, field_parts(spec)[2])
         own_id = value if own_id is None else F.coalesce(own_id, value)
-    refs = []
-    for name, child, ref_col, parent in RELATIONSHIPS:
+    keys = [F.when(own_id.isNotNull(), F.struct(F.col("entity").alias("parent"), own_id.alias("value"),
+                                                 F.lit(-1).alias("rel")))]
+    for i, (_, child, ref_col, parent) in enumerate(RELATIONSHIPS):
         _, fields, _ = ENTITY_SPECS[child]
         spec = next(f for f in fields if f.name == ref_col)
-        refs.append(F.when(F.col("entity") == child,
-                           F.struct(F.lit(name).alias("relationship"), F.lit(parent).alias("parent"),
-                                    field_parts(spec)[2].alias("ref"))))
-    parsed = (bronze.where(F.col("entity").isin(list(ENTITY_SPECS)))
-              .select("entity", "record_json", jf.parse_record(F.col("record_json"), ALL_PATHS).alias("_rec"))
-              .select("entity", own_id.alias("own_id"),
-                      F.filter(F.array(*refs), lambda r: r.isNotNull()).alias("_refs"))
-              .persist())
-    parents = (parsed.where(F.col("own_id").isNotNull()).select(F.col("entity").alias("parent"),
-                                                                 F.col("own_id").alias("ref"))
-               .distinct().withColumn("_matched", F.lit(True)))
-    ref_counts = (parsed.select(F.explode("_refs").alias("r"))
-                  .groupBy("r.relationship", "r.parent", "r.ref").agg(F.count(F.lit(1)).alias("_rows")))
-    checked = ref_counts.join(parents, ["parent", "ref"], "left")
-    orphan = F.col("ref").isNotNull() & F.col("_matched").isNull()
-    stats = checked.groupBy("relationship").agg(
-        F.sum("_rows").cast("bigint").alias("child_rows"),
-        F.sum(F.when(F.col("ref").isNull(), F.col("_rows")).otherwise(0)).cast("bigint").alias("null_refs"),
-        F.sum(F.when(orphan, F.col("_rows")).otherwise(0)).cast("bigint").alias("orphan_rows"),
-        F.count_if(orphan).alias("orphan_ids"))
-    names = bronze.sparkSession.createDataFrame([(r[0],) for r in RELATIONSHIPS], "relationship string")
-    return (names.join(stats, "relationship", "left")
-            .select("relationship",
-                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                      for c in ("child_rows", "null_refs", "orphan_rows", "orphan_ids")]))
+        keys.append(F.when(F.col("entity") == child,
+                           F.struct(F.lit(parent).alias("parent"), field_parts(spec)[2].alias("value"),
+                                    F.lit(i).alias("rel"))))
+    facts = (bronze.where(F.col("entity").isin(list(ENTITY_SPECS)))
+             .select("entity", "record_json", jf.parse_record(F.col("record_json"), ALL_PATHS).alias("_rec"))
+             .select(F.explode(F.filter(F.array(*keys), lambda k: k.isNotNull())).alias("k"))
+             .select("k.parent", "k.value", "k.rel"))
+    per_key = facts.groupBy("parent", "value").agg(
+        F.max(F.col("rel") == -1).alias("_has_parent"),
+        *[F.count_if(F.col("rel") == i).alias(f"c{i}") for i in range(len(RELATIONSHIPS))])
+    orphan_key = F.col("value").isNotNull() & ~F.col("_has_parent")
+    sums = []
+    for i in range(len(RELATIONSHIPS)):
+        c = F.col(f"c{i}")
+        sums += [F.sum(c).alias(f"rows{i}"),
+                 F.sum(F.when(F.col("value").isNull(), c).otherwise(0)).alias(f"null{i}"),
+                 F.sum(F.when(orphan_key, c).otherwise(0)).alias(f"orph{i}"),
+                 F.count_if(orphan_key & (c > 0)).alias(f"oid{i}")]
+    totals = per_key.agg(*sums)
+    rows = F.array(*[F.struct(F.lit(name).alias("relationship"),
+                              *[F.coalesce(F.col(f"{k}{i}"), F.lit(0)).cast("bigint").alias(alias)
+                                for k, alias in (("rows", "child_rows"), ("null", "null_refs"),
+                                                 ("orph", "orphan_rows"), ("oid", "orphan_ids"))])
+                     for i, (name, _, _, _) in enumerate(RELATIONSHIPS)])
+    return totals.select(F.inline(rows))
 
 
 def tickets_utc(bronze: DataFrame, zone: str = "America/Chicago") -> DataFrame:

@@ -39,8 +39,9 @@ def parse_pages(pages: DataFrame, entity_config: DataFrame) -> DataFrame:
     """Per page row: the page check result and the small facts chain checks need.
 
     Adds ``page_reason`` (first failing page check or NULL), ``nodes_json``
-    (the record list as JSON text), ``n_records``, ``has_next`` and
-    ``end_cursor``, plus ``updated_at_field`` for landing.
+    (the record list as JSON text, valid pages only), ``n_records`` (length of
+    the record list whenever it is a list), ``has_next`` and ``end_cursor``,
+    plus ``updated_at_field`` for landing.
     """
     config = entity_config.select("entity", "root_path", "page_info_path", "updated_at_field")
     rows = pages.join(config, "entity", "left")
@@ -61,7 +62,7 @@ def parse_pages(pages: DataFrame, entity_config: DataFrame) -> DataFrame:
     return rows.select(*pages.columns, "updated_at_field",
                        reason.alias("page_reason"),
                        F.when(reason.isNull(), nodes).alias("nodes_json"),
-                       F.when(reason.isNull(), n_records).alias("n_records"),
+                       n_records.alias("n_records"),
                        (has_next == "true").alias("has_next"),
                        end_cursor.alias("end_cursor"))
 
