@@ -68,22 +68,28 @@ def unmatched_hauler_pay(pay_daily: DataFrame, productivity: DataFrame) -> DataF
 def pay_to_work_reconciliation(pay: DataFrame, tickets: DataFrame, latest_tickets: DataFrame) -> DataFrame:
     """One row per pay row: ``no_ticket``, ``hauler_mismatch`` or ``matched``.
 
-    Ticket facts are reduced to one row per ticket id (exists) and per
-    (ticket, hauler) pair before the joins, so pay rows are never multiplied.
+    Ticket facts are reduced to one row per ticket id (exists, latest hauler)
+    and per (ticket, hauler) pair before the joins, so pay rows are never
+    multiplied. Pay rows with a NULL ticket or hauler bypass the joins that
+    cannot match them, so NULL keys never pile up on one task.
     """
-    known = (tickets.where(F.col("ticket_id").isNotNull()).select("ticket_id").distinct()
+    # Latest versions hold exactly one row per ticket id that occurs in ``tickets``.
+    known = (latest_tickets.where(F.col("ticket_id").isNotNull())
+             .select("ticket_id", F.col("hauler_id").alias("_latest_hauler"))
              .withColumn("_known", F.lit(True)))
     pairs = (tickets.where(F.col("ticket_id").isNotNull() & F.col("hauler_id").isNotNull())
              .select("ticket_id", "hauler_id").distinct().withColumn("_pair", F.lit(True)))
-    latest = (latest_tickets.where(F.col("ticket_id").isNotNull())
-              .select("ticket_id", F.col("hauler_id").alias("_latest_hauler")))
-    rows = (pay.select("pay_item_id", "ticket_id", "hauler_id")
-            .join(known, "ticket_id", "left")
-            .join(pairs, ["ticket_id", "hauler_id"], "left")
-            .join(latest, "ticket_id", "left"))
+    rows = pay.select("pay_item_id", "ticket_id", "hauler_id")
+    with_ticket = rows.where(F.col("ticket_id").isNotNull()).join(known, "ticket_id", "left")
+    checked = (with_ticket.where(F.col("hauler_id").isNotNull()).join(pairs, ["ticket_id", "hauler_id"], "left")
+               .unionByName(with_ticket.where(F.col("hauler_id").isNull()).withColumn("_pair", F.lit(None).cast("boolean")))
+               .unionByName(rows.where(F.col("ticket_id").isNull())
+                            .withColumn("_latest_hauler", F.lit(None).cast("string"))
+                            .withColumn("_known", F.lit(None).cast("boolean"))
+                            .withColumn("_pair", F.lit(None).cast("boolean"))))
     status = (F.when(F.col("_known").isNull(), "no_ticket")
               .when(F.col("_pair").isNull(), "hauler_mismatch")
               .otherwise("matched"))
-    return rows.select("pay_item_id", "ticket_id", "hauler_id",
-                       F.when(F.col("_known").isNotNull(), F.col("_latest_hauler")).alias("ticket_hauler_id"),
-                       status.alias("status"))
+    return checked.select("pay_item_id", "ticket_id", "hauler_id",
+                          F.when(F.col("_known").isNotNull(), F.col("_latest_hauler")).alias("ticket_hauler_id"),
+                          status.alias("status"))
