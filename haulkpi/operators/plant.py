@@ -153,3 +153,22 @@ def standardised_tonnage(rows: DataFrame, unit_factors: DataFrame) -> DataFrame:
                  F.sum(F.when(matched & F.col("net_weight").isNotNull(),
                               F.col("net_weight") * F.col("tons_per_unit"))).alias("net_tons"),
                  F.count_if(~matched).alias("unmatched_rows")))
+
+
+def yard_time_percentiles(metrics: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median and 90th-percentile time in yard per (service_date, location_id).
+
+    Averages hide the long tail of trucks waiting in a congested yard; the
+    percentiles show it. ``percentile_approx`` keeps a bounded sketch per group
+    (rank error at most 1/accuracy of the group's rows), so a hot site-day
+    never needs all its values in one task's memory.
+    """
+    quantiles = F.percentile_approx("time_in_yard_minutes", [0.5, 0.9], accuracy)
+    return (metrics.where(F.col("time_in_yard_minutes").isNotNull())
+            .groupBy(*SITE_KEYS)
+            .agg(F.count(F.lit(1)).alias("timed_rows"), quantiles.alias("_q"),
+                 F.max("time_in_yard_minutes").alias("max_time_in_yard_minutes"))
+            .select(*SITE_KEYS, "timed_rows",
+                    F.col("_q")[0].alias("p50_time_in_yard_minutes"),
+                    F.col("_q")[1].alias("p90_time_in_yard_minutes"),
+                    "max_time_in_yard_minutes"))

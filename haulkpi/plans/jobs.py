@@ -119,6 +119,11 @@ def hauler_productivity_daily(spark, folder, settings=None):
     return _gold_job(spark, folder, settings, "gold_hauler_productivity_daily")
 
 
+def yard_time_percentiles(spark, folder, settings=None):
+    """Median and 90th-percentile yard time per site and day."""
+    return plant.yard_time_percentiles(_models(_open(spark, folder), _settings(settings)).ticket_metrics)
+
+
 def plant_ops_daily_lane_once(spark, folder, settings=None):
     return _models(_open(spark, folder), _settings(settings)).plant_ops_daily(once_per_lane=True)
 

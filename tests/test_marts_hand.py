@@ -169,3 +169,24 @@ def test_plant_mart_partition_independent(spark, bronze):
     spread = Models(bronze.repartition(7)).plant_ops_daily().collect()
     assert sorted(map(tuple, base)) == sorted(map(tuple, spread))
     assert plant.ticket_metrics(silver.normalise(bronze, "tickets")).count() == 4
+
+
+def test_yard_time_percentiles_match_exact_ranks(spark, sf001):
+    from haulkpi.plans.warehouse import Warehouse
+    metrics = Models(Warehouse.open(spark, sf001).bronze()).ticket_metrics
+    got = {(r.service_date, r.location_id): r for r in plant.yard_time_percentiles(metrics).collect()}
+    values: dict = {}
+    for r in metrics.where("time_in_yard_minutes IS NOT NULL").select(
+            "service_date", "location_id", "time_in_yard_minutes").collect():
+        values.setdefault((r.service_date, r.location_id), []).append(r.time_in_yard_minutes)
+    assert set(got) == set(values)
+    for key, vals in values.items():
+        vals.sort()
+        row = got[key]
+        assert row.timed_rows == len(vals) and row.max_time_in_yard_minutes == vals[-1]
+        for q, value in ((0.5, row.p50_time_in_yard_minutes), (0.9, row.p90_time_in_yard_minutes)):
+            # The answer is an element whose rank is within the sketch error of q * n.
+            rank = vals.index(value) + 1
+            last = len(vals) - vals[::-1].index(value)
+            target = q * len(vals)
+            assert rank - 1 <= target + 1 and last + 1 >= target, (key, q)
