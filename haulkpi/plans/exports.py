@@ -5,12 +5,14 @@ mart's grain, under ``<destination>/reports/<yyyyMMdd_HHmmss>/``. Quotes are
 escaped by doubling, fields with commas, quotes or line breaks are quoted,
 leading and trailing spaces are kept and NULL is an empty field. Marts are
 aggregates (one row per site- or hauler-day), so a single writer per file is
-bounded by the mart size, not by the raw data.
+bounded by the mart size, not by the raw data; the four files are written
+concurrently.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +45,8 @@ def export_marts(spark: SparkSession, marts: dict[str, DataFrame], destination:
                  clock: dt.datetime) -> DataFrame:
     """Write the marts as CSV files; returns (file_name, rows, header) read back."""
     folder = f"{destination.rstrip('/')}/reports/{clock.strftime('%Y%m%d_%H%M%S')}"
-    results: list[tuple[str, int, str]] = []
-    for table, frame in marts.items():
+    def export(item) -> tuple[str, int, str]:
+        table, frame = item
         ordered = frame.select(*MART_COLUMNS[table]).orderBy(
             *[F.col(c).asc_nulls_last() for c in GRAINS[table]])
         staging = f"{folder}/_staging_{table}"
@@ -53,5 +55,8 @@ def export_marts(spark: SparkSession, marts: dict[str, DataFrame], destination:
         _single_file(spark, staging, target)
         header = spark.read.text(target).first()
         rows = spark.read.options(**{**CSV_OPTIONS, "multiLine": "true"}).csv(target).count()
-        results.append((f"{table}.csv", rows, header.value if header else ""))
+        return f"{table}.csv", rows, header.value if header else ""
+
+    with ThreadPoolExecutor(max_workers=len(marts) or 1) as pool:
+        results = list(pool.map(export, marts.items()))
     return spark.createDataFrame(results, "file_name string, rows bigint, header string")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,20 +103,31 @@ def silver_schema(entity: str):
     return StructType([StructField(f.name, kinds[f.kind]) for f in fields])
 
 
+def run_concurrently(tasks, max_workers: int = 6) -> list:
+    """Run independent Spark actions from a thread pool and return their results in order.
+
+    Each action is its own Spark job; submitting them together lets the
+    scheduler fill the cluster instead of running one small job at a time.
+    """
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 def build_models(wh: Warehouse, settings: RunSettings) -> DataFrame:
     """Replace the six silver tables, then the four marts; returns (table_name, row_count).
 
-    Row counts are read back from the committed versions.
+    The silver tables are written concurrently, then the marts are computed
+    from the committed silver files (the JSON is parsed once per run) and
+    written concurrently. Row counts are read back from the committed versions.
     """
     bronze = wh.bronze()
-    written: dict[str, DataFrame] = {}
-    for entity, (table, _, _) in silver.ENTITY_SPECS.items():
-        wh.store.overwrite(table, silver.normalise(bronze, entity))
-        written[table] = wh.store.read(table, silver_schema(entity))
-    models = Models(None, settings, silver_tables=written)
-    marts = models.gold()
-    for table, frame in marts.items():
-        wh.store.overwrite(table, frame.select(*MART_COLUMNS[table]))
+    specs = list(silver.ENTITY_SPECS.items())
+    run_concurrently([functools.partial(wh.store.overwrite, table, silver.normalise(bronze, entity))
+                      for entity, (table, _, _) in specs])
+    written = {table: wh.store.read(table, silver_schema(entity)) for entity, (table, _, _) in specs}
+    marts = Models(None, settings, silver_tables=written).gold()
+    run_concurrently([functools.partial(wh.store.overwrite, table, frame.select(*MART_COLUMNS[table]))
+                      for table, frame in marts.items()])
     counts = []
     for table in list(written) + list(GOLD_TABLES):
         frame = wh.store.read(table)

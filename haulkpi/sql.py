@@ -11,7 +11,7 @@ from importlib import resources
 
 def oracle_queries() -> dict[str, str]:
     found: dict[str, str] = {}
-    for package in ("haulkpi.operators", "haulkpi.plans"):
+    for package in ("haulkpi.operators", "haulkpi.plans", "haulkpi.sources"):
         for item in resources.files(package).iterdir():
             if item.name.endswith(".sql"):
                 found[item.name[:-4]] = item.read_text(encoding="utf-8")
