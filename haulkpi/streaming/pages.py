@@ -1,6 +1,6 @@
 """Land API page files continuously with Structured Streaming.
 
-Page files are read as a file stream; each page is judged on its own (page
+Page files are read as a file stream; each page is checked on its own (page
 checks only: there is no fetch-level check and no stop rule here), valid pages
 are unnested into bronze rows (``pulled_at`` is the page's receive time) and
 invalid pages go to a quarantine sink with their payload.

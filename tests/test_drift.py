@@ -13,6 +13,7 @@ def snap(types):
     return json.dumps({"types": types}, indent=2)
 
 
+# Made-up schema snapshots for the test.
 BASELINE = snap([
     {"kind": "OBJECT", "name": "Ticket", "fields": [{"name": "id"}, {"name": "net"}]},
     {"kind": "OBJECT", "name": "Truck", "fields": [{"name": "id"}]},

@@ -27,6 +27,7 @@ def config(spark, entities=("tickets", "orders")):
 
 
 def page(key, nodes, has_next=None, cursor=None, errors=None, data=True):
+    """A made-up API response for the test."""
     if data is False:
         body = {"errors": errors} if errors else {"message": "upstream timeout"}
     else:

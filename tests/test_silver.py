@@ -8,6 +8,9 @@ from haulkpi.operators import silver
 from tests.conftest import bronze_frame
 
 
+# All records in this module are made up for the test.
+
+
 def one(spark, entity, record):
     return silver.normalise(bronze_frame(spark, entity, [record]), entity).collect()[0]
 
