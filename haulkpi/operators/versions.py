@@ -41,14 +41,25 @@ def record_identity(bronze: DataFrame) -> DataFrame:
                     "pulled_at", "record_json", "window_start", "window_end", "record_updated_at"))
 
 
+def _version_group(record_id: Column) -> Column:
+    """Group key: the id, or a per-row key for rows without one (so each is kept).
+
+    ``monotonically_increasing_id`` is stable for a given input partitioning,
+    so a retried task regroups the same rows the same way.
+    """
+    return F.when(record_id.isNull(), F.monotonically_increasing_id())
+
+
 def latest_record_versions(bronze: DataFrame) -> DataFrame:
-    """(entity, record_id, updated_at, pulled_at, record_json) of each latest version."""
+    """(entity, record_id, updated_at, pulled_at, record_json) of each latest version.
+
+    One pass: rows without an id get a group of their own, so the same
+    aggregate keeps all of them.
+    """
     ids = record_identity(bronze).select("entity", "record_id", "updated_at", "pulled_at", "record_json")
-    latest = (ids.where(F.col("record_id").isNotNull())
-              .groupBy("entity", "record_id")
-              .agg(F.max(F.struct("updated_at", "pulled_at", "record_json")).alias("v"))
-              .select("entity", "record_id", "v.updated_at", "v.pulled_at", "v.record_json"))
-    return latest.unionByName(ids.where(F.col("record_id").isNull()))
+    return (ids.groupBy("entity", "record_id", _version_group(F.col("record_id")).alias("_solo"))
+            .agg(F.max(F.struct("updated_at", "pulled_at", "record_json")).alias("v"))
+            .select("entity", "record_id", "v.updated_at", "v.pulled_at", "v.record_json"))
 
 
 def latest_silver(bronze: DataFrame, entity: str) -> DataFrame:
@@ -56,15 +67,13 @@ def latest_silver(bronze: DataFrame, entity: str) -> DataFrame:
 
     The silver projection carries the bronze pulled time and JSON, and the
     winning row is chosen with one aggregate over the full silver row, so each
-    record is parsed once.
+    record is parsed once; rows without an id each form their own group.
     """
     _, fields, id_col = ENTITY_SPECS[entity]
     names = [f.name for f in fields]
     rows = normalise(bronze, entity, keep=["pulled_at", "record_json"])
     order = F.struct(F.col("updated_at").alias("_u"), F.col("bronze_pulled_at").alias("_p"),
                      F.col("bronze_record_json").alias("_j"), *[F.col(n) for n in names])
-    latest = (rows.where(F.col(id_col).isNotNull())
-              .groupBy(id_col)
-              .agg(F.max(order).alias("v"))
-              .select(*[F.col(f"v.{n}").alias(n) for n in names]))
-    return latest.unionByName(rows.where(F.col(id_col).isNull()).select(*names))
+    return (rows.groupBy(id_col, _version_group(F.col(id_col)).alias("_solo"))
+            .agg(F.max(order).alias("v"))
+            .select(*[F.col(f"v.{n}").alias(n) for n in names]))
