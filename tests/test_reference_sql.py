@@ -13,7 +13,10 @@ from tests.conftest import REPLAY
 
 TABLES = ["bronze_events", "api_pages", "sync_state", "entity_config", "schema_snapshots", "unit_factors",
           "kpi_targets"]
-JOB_NAMES = {"ticket_metrics": "ticket_metrics"}
+import datetime as dt
+
+# Job parameters the reference SQL pins beyond the run settings.
+JOB_OPTIONS = {"ar_history": {"first_date": dt.date(2026, 2, 1), "last_date": dt.date(2026, 6, 28)}}
 
 
 def _norm(v):
@@ -40,6 +43,6 @@ def test_query_matches_reference_sql(spark, sf001, duck, name):
     cur = duck.execute(oracle_queries()[name])
     columns = [d[0] for d in cur.description]
     expected = _sorted(cur.fetchall())
-    df = getattr(jobs, name)(spark, sf001, REPLAY)
+    df = getattr(jobs, name)(spark, sf001, REPLAY, **JOB_OPTIONS.get(name, {}))
     assert df.columns == columns
     assert _sorted(df.collect()) == expected
