@@ -219,23 +219,19 @@ def normalisation_quality(bronze: DataFrame) -> DataFrame:
         projected = []
         for i, f in enumerate(fields):
             primary, fallback, value = field_sql(f)
-            projected += [F.expr(primary).alias(f"p{i}"),
-                          F.expr(fallback or "CAST(NULL AS STRING)").alias(f"f{i}"),
-                          F.expr(value).alias(f"v{i}")]
-        sums = [F.count(F.lit(1)).alias("records")]
+            projected += [f"{primary} AS p{i}", f"{fallback or 'CAST(NULL AS STRING)'} AS f{i}", f"{value} AS v{i}"]
+        sums = ["count(1) AS records"]
         for i, _ in enumerate(fields):
-            p, fb, v = F.col(f"p{i}"), F.col(f"f{i}"), F.col(f"v{i}")
-            sums += [F.count_if(v.isNull()).alias(f"n{i}"),
-                     F.count_if(p.isNull() & fb.isNotNull()).alias(f"b{i}"),
-                     F.count_if(F.coalesce(p, fb).isNotNull() & v.isNull()).alias(f"x{i}")]
+            sums += [f"count_if(v{i} IS NULL) AS n{i}",
+                     f"count_if(p{i} IS NULL AND f{i} IS NOT NULL) AS b{i}",
+                     f"count_if(coalesce(p{i}, f{i}) IS NOT NULL AND v{i} IS NULL) AS x{i}"]
         totals = (bronze.where(F.col("entity") == F.lit(entity))
                   .select(jf.parse_record(F.col("record_json"), record_paths(fields)).alias("_rec"), "record_json")
-                  .select(*projected)
-                  .agg(*sums))
-        rows = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"n{i}").alias("nulls"),
-                                  F.col(f"b{i}").alias("from_fallback"), F.col(f"x{i}").alias("failed_conversion"))
-                         for i, f in enumerate(fields)])
-        parts.append(totals.select(F.lit(entity).alias("entity"), "records", F.inline(rows)))
+                  .selectExpr(*projected)
+                  .agg(*[F.expr(x) for x in sums]))
+        rows = ", ".join(f"named_struct('column_name', '{f.name}', 'nulls', n{i}, 'from_fallback', b{i}, "
+                         f"'failed_conversion', x{i})" for i, f in enumerate(fields))
+        parts.append(totals.selectExpr(f"'{entity}' AS entity", "records", f"inline(array({rows}))"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
