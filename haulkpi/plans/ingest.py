@@ -139,8 +139,10 @@ def run_sync(wh: Warehouse, settings: RunSettings) -> SyncResult:
     pulled_at = settings.resolved_pulled_at()
     windows = sync_windows(config, wh.sync_state(), end_at=end_at, entities=requested,
                            start_at=settings.sync_start, window_days=settings.window_days)
-    pages = wh.pages()
-    fetches = pg.fetch_validation(pages, config, settings.max_pages)
+    # Pages are parsed once; validation and landing both read the parsed frame,
+    # which is kept for the life of this job and released after the writes.
+    parsed = pg.parse_pages(wh.pages(), config).persist()
+    fetches = pg.validate_parsed(parsed, settings.max_pages)
     status = _window_status(windows, fetches).persist()
     stop = _stop_key(status)
     landed_windows = status.where(_before(stop) & F.col("has_valid"))
@@ -148,8 +150,8 @@ def run_sync(wh: Warehouse, settings: RunSettings) -> SyncResult:
     valid_fetches = (fetches.where("valid").select("fetch_id", "entity", "window_start", "window_end")
                      .join(landed_windows.select("entity", "window_start", "window_end"),
                            ["entity", "window_start", "window_end"], "left_semi"))
-    landing_pages = pages.join(valid_fetches.select("fetch_id"), "fetch_id", "left_semi")
-    records = pg.page_records(pg.parse_pages(landing_pages, config))
+    landing_pages = parsed.join(valid_fetches.select("fetch_id"), "fetch_id", "left_semi")
+    records = pg.page_records(landing_pages)
     bronze = pg.bronze_rows(records, F.lit(pulled_at))
     bronze_path = wh.store.append("bronze_events", bronze.select(*BRONZE_SCHEMA.fieldNames()),
                                   partition_by=["entity"])
@@ -174,18 +176,18 @@ def run_sync(wh: Warehouse, settings: RunSettings) -> SyncResult:
     manifest_path = f"{wh.store.root}/sync_manifest/{pulled_at.strftime('%Y%m%d_%H%M%S')}"
     manifest_json(counts).coalesce(1).write.mode("overwrite").text(manifest_path)
     status.unpersist()
+    parsed.unpersist()
     stopped = None if stop is None else (stop[2], stop[1])
     return SyncResult(landed, new_state, counts, manifest_path, stopped)
 
 
 def land_bronze(wh: Warehouse, pulled_at: dt.datetime, max_pages: int = 2000) -> DataFrame:
     """Append every record of every valid fetch (all windows) to bronze; returns the rows."""
-    config = wh.table("entity_config")
-    pages = wh.pages()
-    fetches = pg.fetch_validation(pages, config, max_pages)
-    landing_pages = pages.join(fetches.where("valid").select("fetch_id"), "fetch_id", "left_semi")
-    bronze = pg.bronze_rows(pg.page_records(pg.parse_pages(landing_pages, config)), F.lit(pulled_at))
+    parsed = pg.parse_pages(wh.pages(), wh.table("entity_config")).persist()
+    valid = pg.validate_parsed(parsed, max_pages).where("valid").select("fetch_id")
+    bronze = pg.bronze_rows(pg.page_records(parsed.join(valid, "fetch_id", "left_semi")), F.lit(pulled_at))
     path = wh.store.append("bronze_events", bronze.select(*BRONZE_SCHEMA.fieldNames()), partition_by=["entity"])
+    parsed.unpersist()
     return wh.spark.read.schema(BRONZE_SCHEMA).parquet(path).select(*BRONZE_SCHEMA.fieldNames())
 
 

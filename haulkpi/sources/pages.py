@@ -75,7 +75,12 @@ def fetch_validation(pages: DataFrame, entity_config: DataFrame, max_pages: int
     bounds. Pages received twice with the same number and payload are counted
     once for validity but twice for ``pages`` and ``records``.
     """
-    parsed = parse_pages(pages, entity_config).select(
+    return validate_parsed(parse_pages(pages, entity_config), max_pages)
+
+
+def validate_parsed(parsed_pages: DataFrame, max_pages: int = 2000) -> DataFrame:
+    """``fetch_validation`` over pages already parsed with ``parse_pages``."""
+    parsed = parsed_pages.select(
         "fetch_id", "entity", "window_start", "window_end", "page_no", "after_cursor",
         "page_reason", "n_records", "has_next", "end_cursor",
         F.sha2(F.col("payload"), 256).alias("_digest"))
