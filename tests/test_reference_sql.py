@@ -18,14 +18,19 @@ TABLES = ["bronze_events", "api_pages", "sync_state", "entity_config", "schema_s
 JOB_OPTIONS = {"ar_history": {"first_date": dt.date(2026, 2, 1), "last_date": dt.date(2026, 6, 28)}}
 
 
-def _norm(v):
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
-    return v
+def _order_key(row):
+    """Sort key with doubles coarsened, so float noise cannot reorder rows."""
+    return tuple((v is None, f"{v:.3f}" if isinstance(v, float) else str(v)) for v in row)
 
 
 def _sorted(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted((tuple(r) for r in rows), key=_order_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 @pytest.fixture(scope="module")
@@ -44,4 +49,7 @@ def test_query_matches_reference_sql(spark, sf001, duck, name):
     expected = _sorted(cur.fetchall())
     df = getattr(jobs, name)(spark, sf001, REPLAY, **JOB_OPTIONS.get(name, {}))
     assert df.columns == columns
-    assert _sorted(df.collect()) == expected
+    got = _sorted(df.collect())
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert all(_same(x, y) for x, y in zip(g, e)), (g, e)
