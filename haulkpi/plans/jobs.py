@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from haulkpi.operators import (alerts, billing, dashboard, dispatch, drift, hauler, plant, quality, silver,
                                versions)
 from haulkpi.plans import ingest
-from haulkpi.plans.models import MART_COLUMNS, Models, build_models, read_gold, silver_schema
+from functools import partial
+
+from haulkpi.plans.models import MART_COLUMNS, Models, build_models, read_gold, run_concurrently, silver_schema
 from haulkpi.plans.warehouse import Warehouse
 from haulkpi.settings import RunSettings
 from haulkpi.sources.tables import ALERT_EVENTS_SCHEMA
@@ -34,6 +36,25 @@ def _models(wh: Warehouse, settings: RunSettings, latest: bool = False) -> Model
     return Models(wh.bronze(), settings, latest=latest)
 
 
+def _written_models(wh: Warehouse, settings: RunSettings, entities=("tickets", "invoices", "hauler_pay"),
+                    latest: bool = False) -> Models:
+    """Models over silver tables written once to the run store.
+
+    Used where several marts (or several branches of one mart) read the same
+    entity: each record is parsed once, and every mart then reads the columnar
+    silver copy instead of parsing the JSON again.
+    """
+    bronze = wh.bronze()
+
+    def frame(entity):
+        return versions.latest_silver(bronze, entity) if latest else silver.normalise(bronze, entity)
+
+    tables = {entity: silver.ENTITY_SPECS[entity][0] + ("_latest" if latest else "") for entity in entities}
+    run_concurrently([partial(wh.store.overwrite, tables[e], frame(e)) for e in entities])
+    written = {silver.ENTITY_SPECS[e][0]: wh.store.read(tables[e], silver_schema(e)) for e in entities}
+    return Models(None, settings, silver_tables=written)
+
+
 # -- silver -------------------------------------------------------------------
 
 def _silver_job(spark: SparkSession, folder: str, entity: str) -> DataFrame:
@@ -97,7 +118,9 @@ def hauler_pay_daily(spark, folder, settings=None):
 def _gold_job(spark, folder, settings, table: str) -> DataFrame:
     s = _settings(settings)
     wh = _open(spark, folder, "gold")
-    frame = _models(wh, s).gold()[table]
+    # The plant mart reads tickets in two branches; give it a written silver copy.
+    models = _written_models(wh, s, ("tickets",)) if table == "gold_plant_ops_daily" else _models(wh, s)
+    frame = getattr(models, table.removeprefix("gold_"))()
     wh.store.overwrite(table, frame.select(*MART_COLUMNS[table]))
     return read_gold(wh, table)
 
@@ -125,11 +148,13 @@ def yard_time_percentiles(spark, folder, settings=None):
 
 
 def plant_ops_daily_lane_once(spark, folder, settings=None):
-    return _models(_open(spark, folder), _settings(settings)).plant_ops_daily(once_per_lane=True)
+    wh = _open(spark, folder)
+    return _written_models(wh, _settings(settings), ("tickets",)).plant_ops_daily(once_per_lane=True)
 
 
 def plant_ops_daily_approx(spark, folder, settings=None):
-    return _models(_open(spark, folder), _settings(settings)).plant_ops_daily(approximate=True)
+    wh = _open(spark, folder)
+    return _written_models(wh, _settings(settings), ("tickets",)).plant_ops_daily(approximate=True)
 
 
 def dispatch_daily_approx(spark, folder, settings=None):
@@ -148,7 +173,8 @@ def latest_record_versions(spark, folder, settings=None):
 
 def plant_ops_daily_dedup(spark, folder, settings=None):
     """Plant mart over latest ticket versions with each lane's hours counted once."""
-    return _models(_open(spark, folder), _settings(settings), latest=True).plant_ops_daily(once_per_lane=True)
+    wh = _open(spark, folder)
+    return _written_models(wh, _settings(settings), ("tickets",), latest=True).plant_ops_daily(once_per_lane=True)
 
 
 def dispatch_daily_dedup(spark, folder, settings=None):
@@ -167,7 +193,7 @@ def billing_ar_daily_dedup(spark, folder, settings=None):
 
 def _marts(spark, folder, settings):
     s = _settings(settings)
-    m = _models(_open(spark, folder), s)
+    m = _written_models(_open(spark, folder), s, ("tickets", "invoices"))
     return s, m.plant_ops_daily(), m.dispatch_daily(), m.billing_ar_daily()
 
 
@@ -210,7 +236,7 @@ def log_findings(wh: Warehouse, findings: DataFrame, triggered_at: dt.datetime)
 def alert_log(spark, folder, settings=None):
     s = _settings(settings)
     wh = _open(spark, folder, "alerts")
-    m = _models(wh, s)
+    m = _written_models(wh, s, ("tickets", "invoices"))
     findings = alerts.evaluate_alerts(m.plant_ops_daily(), m.dispatch_daily(), m.billing_ar_daily(), s.thresholds)
     return log_findings(wh, findings, s.resolved_triggered_at())
 
@@ -238,13 +264,13 @@ def hauler_scorecard(spark, folder, settings=None):
 def kpi_target_compare(spark, folder, settings=None):
     s = _settings(settings)
     wh = _open(spark, folder)
-    m = _models(wh, s)
+    m = _written_models(wh, s)
     return quality.kpi_target_compare(m.plant_ops_daily(), m.dispatch_daily(), m.hauler_productivity_daily(),
                                       m.billing_ar_daily(), wh.table("kpi_targets"))
 
 
 def site_daily_overview(spark, folder, settings=None):
-    m = _models(_open(spark, folder), _settings(settings))
+    m = _written_models(_open(spark, folder), _settings(settings), ("tickets",))
     return dispatch.site_daily_overview(m.plant_ops_daily(), m.dispatch_daily())
 
 
