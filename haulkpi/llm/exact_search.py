@@ -109,14 +109,17 @@ def nearest(vectors: DataFrame, is_query, vector_id: str = "vec_id", vector: str
               .select("id", F.transform("vector", lambda x: F.floor(x * scale)).alias("vector")))
     asked = source.where(is_query(F.col("id"))).groupBy("id", "vector").agg(F.count("*").alias("rows"))
     lanes = asked.count() // LANE_ROWS + 1
+    shares = source.count() // (4 * PACK_ROWS) + 1  # of the vectors; each lane meets every share in a task of its own
     pack = "lane int, ids array<long>, vectors array<array<long>>"
     queries = (asked.select("id", "vector", F.pmod(F.xxhash64("id", "vector"), F.lit(lanes)).cast("int").alias("lane"))
                .repartition("lane").mapInArrow(partial(_pack, most=LANE_ROWS), pack)
-               .select("lane", F.col("ids").alias("asked"), F.col("vectors").alias("at")))
+               .select("lane", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"),
+                       F.col("ids").alias("asked"), F.col("vectors").alias("at")))
     held = (source.select("id", "vector", F.lit(0)).mapInArrow(partial(_pack, most=PACK_ROWS), pack)
-            .select(F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"), "ids", "vectors"))
+            .select(F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
+                    F.pmod(F.xxhash64("ids"), F.lit(shares)).cast("int").alias("share"), "ids", "vectors"))
     # One answer more than asked for: a query also meets its own row, which goes afterwards.
-    found = (queries.join(held, "lane").select("asked", "at", "ids", "vectors")
+    found = (queries.join(held, ["lane", "share"]).select("asked", "at", "ids", "vectors")
              .mapInArrow(partial(_answer, k=k + 1), "query_id long, query array<long>, vec_id long, score long"))
     best = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
     found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
