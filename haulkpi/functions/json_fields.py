@@ -26,10 +26,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# No character follows. ``$`` would also match before a final line break.
+END = "(?![^x]|x)"
+
 # Accepted text forms for the strict conversions.
-DECIMAL_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-TIMESTAMP_TEXT = "^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)(Z|[+-][0-9]{2}:[0-9]{2})?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DECIMAL_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?" + END
+TIMESTAMP_TEXT = "^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)(Z|[+-][0-9]{2}:[0-9]{2})?" + END
+DATE_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}" + END
 
 
 def parse_document(json_text: Column) -> Column:
@@ -61,8 +64,13 @@ def record_schema(paths: list[str] | set[str]) -> str:
 
 
 def parse_record(json_text: Column, paths) -> Column:
-    """Parse JSON text once into the string-leaf struct of ``paths`` (invalid JSON gives NULLs)."""
-    return F.from_json(json_text, record_schema(paths), {"mode": "PERMISSIVE"})
+    """Parse JSON text once into the string-leaf struct of ``paths``; NULL unless the whole text is one JSON object.
+
+    The text is read as a member of an object around it, where text before or after a record is an error.
+    """
+    whole = F.concat(F.lit('{"record":'), json_text, F.lit("}"))
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(whole, f"struct<record:{record_schema(paths)}>", strict)["record"]
 
 
 def raw_text_sql(rec: str, path: str) -> str:

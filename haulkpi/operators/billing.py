@@ -85,7 +85,7 @@ def ar_history(invoices_with_landing: DataFrame, first_date: dt.date, last_date:
     open_rows = invoices_with_landing.where(F.col("open_balance") > 0)
     landed = F.col("landed_on")
     due = F.col("due_date")
-    bal = F.col("open_balance")
+    bal = F.col("open_balance").cast("decimal(30,9)")  # exact sums: what is added and taken off again leaves nothing
     # Bucket day ranges relative to the due date: (bucket, first offset, last offset or None).
     ranges = (("current", None, 0), ("1_30", 1, 30), ("31_60", 31, 60), ("61_90", 61, 90), ("90_plus", 91, None))
     events = [F.struct(F.lit("total").alias("measure"), landed.alias("day"), bal.alias("delta"))]
@@ -112,7 +112,7 @@ def ar_history(invoices_with_landing: DataFrame, first_date: dt.date, last_date:
     spine = spark.range(1).select(F.explode(F.sequence(F.lit(first_date), F.lit(last_date))).alias("day"))
     daily = (spine.join(deltas, "day", "left").join(firsts, "day", "left").join(rows_seen, "day", "left"))
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = [F.sum(F.coalesce(F.col(m), F.lit(0.0))).over(running).alias(m) for m in ("total", *BUCKETS)]
+    totals = [F.sum(F.coalesce(F.col(m), F.lit(0))).over(running).cast("double").alias(m) for m in ("total", *BUCKETS)]
     snap = daily.select(
         "day", *totals,
         F.sum(F.coalesce(F.col("new_customers"), F.lit(0))).over(running).alias("customers"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulkpi.functions.sketches import approximate_distinct
 from haulkpi.functions.durations import minutes_between
 
 SITE_KEYS = ["service_date", "location_id"]
@@ -32,11 +33,9 @@ def delivery_metrics(tickets: DataFrame, late_sla_minutes: int = 90) -> DataFram
 def dispatch_daily(deliveries: DataFrame, *, approximate: bool = False) -> DataFrame:
     """Daily dispatch KPIs per (service_date, location_id)."""
     if approximate:
-        def distinct(c):
-            return F.approx_count_distinct(c, 0.01)
+        distinct = approximate_distinct
     else:
-        def distinct(c):
-            return F.count_distinct(c)
+        distinct = F.count_distinct
     return (deliveries.groupBy(*SITE_KEYS)
             .agg(distinct("ticket_id").alias("deliveries"),
                  F.avg("delivery_minutes").alias("avg_delivery_minutes"),

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulkpi.functions import json_fields as jf
-from haulkpi.operators.joins import broadcast_if_bounded
 
 UNREADABLE = "Unreadable snapshot"
 
@@ -80,14 +79,13 @@ def compare_snapshots(pairs: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     ``pairs`` has snapshot_id (the newer snapshot) and base_id (what it is
     compared against). Unreadable newer snapshots give one 'Unreadable snapshot'
-    issue; an unreadable base has no types. The pair list (one row per
-    snapshot) is broadcast only after its size is checked; base fields then
-    stream through the join keyed by the base snapshot.
+    issue; an unreadable base has no types. Base fields
+    join the pair list (one row per snapshot) by the base snapshot.
     """
     fields = snapshot_fields(snapshot_types(snapshots))
     flags = readable_flags(snapshots).select("snapshot_id", "readable")
     pairs = pairs.join(flags, "snapshot_id", "left")
-    readable_pairs = broadcast_if_bounded(pairs.where(F.col("readable")).select("snapshot_id", "base_id"))
+    readable_pairs = pairs.where(F.col("readable")).select("snapshot_id", "base_id")
     base = fields.select(F.col("snapshot_id").alias("base_id"), "type_name", "type_order", "field_name")
     expected = base.join(readable_pairs, "base_id")
     newer_types = fields.select("snapshot_id", "type_name").distinct()

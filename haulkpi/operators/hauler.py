@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulkpi.functions.sketches import approximate_distinct
 from haulkpi.functions.durations import minutes_between
 
 KEYS = ["service_date", "hauler_id"]
@@ -29,8 +30,8 @@ def hauler_loads(tickets: DataFrame, *, approximate: bool = False) -> DataFrame:
             .select(F.to_date(service).alias("service_date"), "hauler_id", "truck_id", "ticket_id",
                     minutes_between(F.col("dispatch_assigned_ts"), F.col("pod_ts")).alias("_minutes")))
     if approximate:
-        loads = F.approx_count_distinct("ticket_id", 0.01)
-        trucks = F.approx_count_distinct("truck_id", 0.01)
+        loads = approximate_distinct("ticket_id")
+        trucks = approximate_distinct("truck_id")
     else:
         loads = F.count_distinct("ticket_id")
         trucks = F.count_distinct("truck_id")

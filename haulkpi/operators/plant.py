@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulkpi.functions.sketches import approximate_distinct
 from haulkpi.functions.durations import hours_between, minutes_between
-from haulkpi.operators.joins import broadcast_if_bounded
 
 SITE_KEYS = ["service_date", "location_id"]
 LANE_KEYS = ["service_date", "location_id", "lane_id"]
@@ -60,8 +60,8 @@ def lane_hours(metrics: DataFrame) -> DataFrame:
 
 def _site_measures(metrics: DataFrame, high_variance_pct: float, approximate: bool) -> DataFrame:
     if approximate:
-        tickets = F.approx_count_distinct("ticket_id", 0.01)
-        lanes = F.approx_count_distinct("lane_id", 0.01)
+        tickets = approximate_distinct("ticket_id")
+        lanes = approximate_distinct("lane_id")
     else:
         tickets = F.count_distinct("ticket_id")
         lanes = F.count_distinct("lane_id")
@@ -138,14 +138,12 @@ def standardised_tonnage(rows: DataFrame, unit_factors: DataFrame) -> DataFrame:
     """Net weight in short tons per (date, site, product) through the unit table.
 
     ``rows`` is ticket rows with service_date, location_id, product_id,
-    unit_of_measure and net_weight. A unit matches a code after trimming and
-    upper-casing; nothing else is aliased. The unit table is a dimension whose
-    size is checked before it is broadcast, so the hot unit code (most tickets
-    share one) never becomes a skewed shuffle key.
+    unit_of_measure and net_weight. A unit matches a code after trimming white
+    space and upper-casing; nothing else is aliased.
     """
-    units = broadcast_if_bounded(
-        unit_factors.select(F.col("unit_code").alias("_code"), "tons_per_unit"))
-    keyed = rows.withColumn("_code", F.upper(F.trim(F.col("unit_of_measure"))))
+    units = unit_factors.select(F.col("unit_code").alias("_code"), "tons_per_unit")
+    unit = F.regexp_replace("unit_of_measure", r"^\s+|\s+$", "")
+    keyed = rows.withColumn("_code", F.upper(unit))
     joined = keyed.join(units, "_code", "left")
     matched = F.col("tons_per_unit").isNotNull()
     return (joined.groupBy("service_date", "location_id", "product_id")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from haulkpi.functions import json_fields as jf
 from haulkpi.functions.instants import utc_to_local_date
-from haulkpi.operators.joins import broadcast_if_bounded
 from haulkpi.operators.silver import ALL_PATHS, ENTITY_SPECS, TICKET_FIELDS, field_parts
 from haulkpi.operators.versions import record_identity
 
@@ -60,11 +59,9 @@ def bronze_validation(bronze: DataFrame, entity_config: DataFrame) -> DataFrame:
 
     Reasons in order: ``unknown_entity``, ``not_json_object``, ``window_reversed``.
     """
-    entities = broadcast_if_bounded(entity_config.select("entity").distinct()
-                                    .withColumn("_configured", F.lit(True)))
+    entities = entity_config.select("entity").distinct().withColumn("_configured", F.lit(True))
     rows = bronze.join(entities, "entity", "left")
-    is_object = (jf.parse_document(F.col("record_json")).isNotNull()
-                 & F.col("record_json").rlike(r"^\s*\{"))
+    is_object = jf.parse_record(F.col("record_json"), ["id"]).isNotNull()
     reason = (F.when(F.col("_configured").isNull(), "unknown_entity")
               .when(~is_object, "not_json_object")
               .when(F.col("window_end") <= F.col("window_start"), "window_reversed"))
@@ -72,15 +69,6 @@ def bronze_validation(bronze: DataFrame, entity_config: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def accepted_bronze(bronze: DataFrame, entity_config: DataFrame) -> DataFrame:
-    """Bronze rows that pass ``bronze_validation`` (silver reads them unchanged)."""
-    entities = broadcast_if_bounded(entity_config.select("entity").distinct())
-    is_object = (jf.parse_document(F.col("record_json")).isNotNull()
-                 & F.col("record_json").rlike(r"^\s*\{"))
-    return (bronze.join(entities, "entity", "left_semi")
-            .where(is_object & (F.col("window_end") > F.col("window_start"))))
-
-
 # -- silver -------------------------------------------------------------------
 
 def late_revisions(tickets: DataFrame, max_lag_days: int = 2) -> DataFrame:
@@ -210,8 +198,7 @@ def kpi_target_compare(plant: DataFrame, dispatch: DataFrame, productivity: Data
     """Mart KPI values against configured targets; ``met`` per comparator, NULL for NULL values.
 
     A site row of the target table overrides the default (NULL site) row for
-    that KPI. The target table is a small dimension, deduplicated and checked
-    for size before it is broadcast.
+    that KPI.
     """
     values = (plant.select(F.lit("avg_time_in_yard_minutes").alias("kpi"), "service_date",
                            F.col("location_id").alias("subject"),
@@ -235,11 +222,11 @@ def kpi_target_compare(plant: DataFrame, dispatch: DataFrame, productivity: Data
                                                   ).alias("value"),
                                      F.lit(False).alias("_site"))))
     clean = targets.dropDuplicates(["kpi", "location_id"])
-    site_targets = broadcast_if_bounded(
+    site_targets = (
         clean.where(F.col("location_id").isNotNull())
         .select("kpi", F.col("location_id").alias("_loc"), F.col("comparator").alias("_site_cmp"),
                 F.col("target").alias("_site_target")))
-    default_targets = broadcast_if_bounded(
+    default_targets = (
         clean.where(F.col("location_id").isNull())
         .select("kpi", F.col("comparator").alias("_def_cmp"), F.col("target").alias("_def_target")))
     joined = (values.join(site_targets, (values.kpi == site_targets.kpi) & values._site

@@ -12,6 +12,7 @@ concurrently.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,14 +38,24 @@ def _single_file(spark: SparkSession, folder: str, target: str) -> None:
     parts = [s.getPath() for s in fs.listStatus(src_dir) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
-    fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(target))
+    if not fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(target)):
+        raise RuntimeError(f"could not move {parts[0]} to {target}")
     fs.delete(src_dir, True)
 
 
+def _unused(spark: SparkSession, folder: str) -> str:
+    """``folder``, or with the first number that makes it new, so that no earlier report is replaced."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = itertools.chain([folder], (f"{folder}-{number}" for number in itertools.count(2)))
+    return next(name for name in names if not fs.exists(path(name)))
+
+
 def export_marts(spark: SparkSession, marts: dict[str, DataFrame], destination: str,
                  clock: dt.datetime) -> DataFrame:
     """Write the marts as CSV files; returns (file_name, rows, header) read back."""
-    folder = f"{destination.rstrip('/')}/reports/{clock.strftime('%Y%m%d_%H%M%S')}"
+    folder = _unused(spark, f"{destination.rstrip('/')}/reports/{clock.strftime('%Y%m%d_%H%M%S')}")
+
     def export(item) -> tuple[str, int, str]:
         table, frame = item
         ordered = frame.select(*MART_COLUMNS[table]).orderBy(

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +32,6 @@ from haulkpi.settings import RunSettings
 from haulkpi.sources import pages as pg
 from haulkpi.sources.tables import BRONZE_SCHEMA, SYNC_STATE_SCHEMA
 
-# Largest entity configuration the planner reads to the driver for name checks.
-MAX_CONFIGURED_ENTITIES = 10_000
-
 
 class UnknownEntityError(ValueError):
     """A requested entity is not in the entity configuration."""
@@ -43,26 +41,18 @@ class SyncStoppedError(RuntimeError):
     """A planned window had no valid fetch; later windows were not landed."""
 
 
-def configured_entities(entity_config: DataFrame) -> list[str]:
-    names = [r.entity for r in entity_config.select("entity").limit(MAX_CONFIGURED_ENTITIES + 1).collect()]
-    if len(names) > MAX_CONFIGURED_ENTITIES:
-        raise ValueError("entity configuration is larger than the planner accepts")
-    return names
-
-
-def check_entities(entity_config: DataFrame, entities: tuple[str, ...] | list[str] | None) -> list[str]:
-    """The requested entity names (all configured by default); unknown names fail."""
-    known = configured_entities(entity_config)
+def requested_entities(entity_config: DataFrame, entities: tuple[str, ...] | list[str] | None) -> DataFrame:
+    """Configuration of the requested entities (all by default); unknown names fail."""
     if entities is None:
-        return known
-    unknown = sorted(set(entities) - set(known))
+        return entity_config
+    names = entity_config.sparkSession.createDataFrame([(name,) for name in entities], "entity string")
+    unknown = sorted(row.entity for row in names.join(entity_config, "entity", "left_anti").distinct().collect())
     if unknown:
         raise UnknownEntityError(f"unknown entities: {', '.join(unknown)}")
-    return list(entities)
+    return entity_config.join(names.distinct(), "entity", "left_semi")
 
 
-def sync_windows(entity_config: DataFrame, sync_state: DataFrame, *, end_at: dt.datetime,
-                 entities: list[str] | None = None, start_at: dt.datetime | None = None,
+def sync_windows(entity_config: DataFrame, sync_state: DataFrame, *, end_at: dt.datetime, start_at: dt.datetime | None = None,
                  window_days: int = 1) -> DataFrame:
     """(entity, position, window_no, window_start, window_end) tiling [start, end_at]."""
     if window_days < 1:
@@ -70,8 +60,6 @@ def sync_windows(entity_config: DataFrame, sync_state: DataFrame, *, end_at: dt.
     end = F.lit(end_at).cast("timestamp_ntz")
     step = F.expr(f"INTERVAL {int(window_days)} DAYS")
     config = entity_config.select("entity", "position")
-    if entities is not None:
-        config = config.where(F.col("entity").isin(list(entities)))
     start = F.coalesce(F.lit(start_at).cast("timestamp_ntz") if start_at else F.lit(None).cast("timestamp_ntz"),
                        F.col("last_synced_at"), end - step)
     planned = (config.join(sync_state.select("entity", "last_synced_at"), "entity", "left")
@@ -134,14 +122,16 @@ def run_sync(wh: Warehouse, settings: RunSettings) -> SyncResult:
     """Run one sync over the landed page files of ``wh``; see the module docstring."""
     spark = wh.spark
     config = wh.table("entity_config")
-    requested = check_entities(config, settings.entities)
+    requested = requested_entities(config, settings.entities)
     end_at = settings.resolved_sync_end()
     pulled_at = settings.resolved_pulled_at()
-    windows = sync_windows(config, wh.sync_state(), end_at=end_at, entities=requested,
+    windows = sync_windows(requested, wh.sync_state(), end_at=end_at,
                            start_at=settings.sync_start, window_days=settings.window_days)
-    # Pages are parsed once; validation and landing both read the parsed frame,
+    # Only pages of planned windows are parsed, once; validation and landing both read the parsed frame,
     # which is kept for the life of this job and released after the writes.
-    parsed = pg.parse_pages(wh.pages(), config).persist()
+    bounds = ["entity", "window_start", "window_end"]
+    due = wh.pages().join(windows.select(*bounds), bounds, "left_semi")
+    parsed = pg.parse_pages(due, config).persist()
     fetches = pg.validate_parsed(parsed, settings.max_pages)
     status = _window_status(windows, fetches).persist()
     stop = _stop_key(status)
@@ -158,7 +148,6 @@ def run_sync(wh: Warehouse, settings: RunSettings) -> SyncResult:
 
     # This run's rows, read back from what was committed (never refetched).
     landed = (spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
-              .where(F.col("pulled_at") == F.lit(pulled_at).cast("timestamp_ntz"))
               .select(*BRONZE_SCHEMA.fieldNames()))
 
     completed = (status.where(_before(stop) & F.col("has_valid"))
@@ -169,12 +158,12 @@ def run_sync(wh: Warehouse, settings: RunSettings) -> SyncResult:
     wh.store.overwrite("sync_state", state)
     new_state = wh.store.read("sync_state", SYNC_STATE_SCHEMA)
 
-    names = spark.createDataFrame([(e,) for e in requested], "entity string")
+    names = requested.select("entity")
     counts = (names.join(landed.groupBy("entity").agg(F.count(F.lit(1)).alias("rows_landed")),
                          "entity", "left")
               .select("entity", F.coalesce(F.col("rows_landed"), F.lit(0)).cast("bigint").alias("rows_landed")))
-    manifest_path = f"{wh.store.root}/sync_manifest/{pulled_at.strftime('%Y%m%d_%H%M%S')}"
-    manifest_json(counts).coalesce(1).write.mode("overwrite").text(manifest_path)
+    manifest_path = f"{wh.store.root}/sync_manifest/{pulled_at.strftime('%Y%m%d_%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    manifest_json(counts).coalesce(1).write.text(manifest_path)
     status.unpersist()
     parsed.unpersist()
     stopped = None if stop is None else (stop[2], stop[1])

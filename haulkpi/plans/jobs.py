@@ -2,8 +2,8 @@
 
 Every job has the signature ``job(spark, tables_folder, settings=None)``.
 Jobs whose product is a table write it through the warehouse's table store
-(a fresh run folder under ``spark.checkpoint.dir`` unless a warehouse is
-given) and return what they read back from the committed files.
+(``settings.warehouse``, where runs go on from each other, or a fresh run
+folder under ``spark.checkpoint.dir``) and return what they read back from the committed files.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ def _settings(settings: RunSettings | None) -> RunSettings:
     return settings or RunSettings()
 
 
-def _open(spark: SparkSession, folder: str, purpose: str = "warehouse") -> Warehouse:
-    return Warehouse.open(spark, folder, purpose=purpose)
+def _open(spark: SparkSession, folder: str, settings: RunSettings | None, purpose: str = "warehouse") -> Warehouse:
+    return Warehouse.open(spark, folder, _settings(settings).warehouse, purpose)
 
 
 def _models(wh: Warehouse, settings: RunSettings, latest: bool = False) -> Models:
@@ -57,8 +57,8 @@ def _written_models(wh: Warehouse, settings: RunSettings, entities=("tickets", "
 
 # -- silver -------------------------------------------------------------------
 
-def _silver_job(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    wh = _open(spark, folder, "silver")
+def _silver_job(spark: SparkSession, folder: str, settings: RunSettings | None, entity: str) -> DataFrame:
+    wh = _open(spark, folder, settings, "silver")
     table, _, _ = silver.ENTITY_SPECS[entity]
     wh.store.overwrite(table, silver.normalise(wh.bronze(), entity))
     return wh.store.read(table, silver_schema(entity))
@@ -66,58 +66,58 @@ def _silver_job(spark: SparkSession, folder: str, entity: str) -> DataFrame:
 
 def silver_tickets(spark, folder, settings=None):
     """Normalised scale tickets, one row per landed ticket record (table replaced)."""
-    return _silver_job(spark, folder, "tickets")
+    return _silver_job(spark, folder, settings, "tickets")
 
 
 def silver_orders(spark, folder, settings=None):
-    return _silver_job(spark, folder, "orders")
+    return _silver_job(spark, folder, settings, "orders")
 
 
 def silver_dispatch_events(spark, folder, settings=None):
-    return _silver_job(spark, folder, "dispatch_events")
+    return _silver_job(spark, folder, settings, "dispatch_events")
 
 
 def silver_customers(spark, folder, settings=None):
-    return _silver_job(spark, folder, "customers")
+    return _silver_job(spark, folder, settings, "customers")
 
 
 def silver_invoices(spark, folder, settings=None):
-    return _silver_job(spark, folder, "invoices")
+    return _silver_job(spark, folder, settings, "invoices")
 
 
 def silver_hauler_pay(spark, folder, settings=None):
-    return _silver_job(spark, folder, "hauler_pay")
+    return _silver_job(spark, folder, settings, "hauler_pay")
 
 
 def normalisation_quality(spark, folder, settings=None):
-    return silver.normalisation_quality(_open(spark, folder).bronze())
+    return silver.normalisation_quality(_open(spark, folder, settings).bronze())
 
 
 # -- gold ---------------------------------------------------------------------
 
 def ticket_metrics(spark, folder, settings=None):
-    return _models(_open(spark, folder), _settings(settings)).ticket_metrics
+    return _models(_open(spark, folder, settings), _settings(settings)).ticket_metrics
 
 
 def lane_hours(spark, folder, settings=None):
-    return _models(_open(spark, folder), _settings(settings)).lane_hours()
+    return _models(_open(spark, folder, settings), _settings(settings)).lane_hours()
 
 
 def delivery_metrics(spark, folder, settings=None):
-    return _models(_open(spark, folder), _settings(settings)).delivery_metrics()
+    return _models(_open(spark, folder, settings), _settings(settings)).delivery_metrics()
 
 
 def invoice_aging(spark, folder, settings=None):
-    return _models(_open(spark, folder), _settings(settings)).invoice_aging()
+    return _models(_open(spark, folder, settings), _settings(settings)).invoice_aging()
 
 
 def hauler_pay_daily(spark, folder, settings=None):
-    return _models(_open(spark, folder), _settings(settings)).hauler_pay_daily()
+    return _models(_open(spark, folder, settings), _settings(settings)).hauler_pay_daily()
 
 
 def _gold_job(spark, folder, settings, table: str) -> DataFrame:
     s = _settings(settings)
-    wh = _open(spark, folder, "gold")
+    wh = _open(spark, folder, settings, "gold")
     # The plant mart reads tickets in two branches; give it a written silver copy.
     models = _written_models(wh, s, ("tickets",)) if table == "gold_plant_ops_daily" else _models(wh, s)
     frame = getattr(models, table.removeprefix("gold_"))()
@@ -144,77 +144,82 @@ def hauler_productivity_daily(spark, folder, settings=None):
 
 def yard_time_percentiles(spark, folder, settings=None):
     """Median and 90th-percentile yard time per site and day."""
-    return plant.yard_time_percentiles(_models(_open(spark, folder), _settings(settings)).ticket_metrics)
+    return plant.yard_time_percentiles(_models(_open(spark, folder, settings), _settings(settings)).ticket_metrics)
 
 
 def plant_ops_daily_lane_once(spark, folder, settings=None):
-    wh = _open(spark, folder)
+    wh = _open(spark, folder, settings)
     return _written_models(wh, _settings(settings), ("tickets",)).plant_ops_daily(once_per_lane=True)
 
 
 def plant_ops_daily_approx(spark, folder, settings=None):
-    wh = _open(spark, folder)
+    wh = _open(spark, folder, settings)
     return _written_models(wh, _settings(settings), ("tickets",)).plant_ops_daily(approximate=True)
 
 
 def dispatch_daily_approx(spark, folder, settings=None):
-    return _models(_open(spark, folder), _settings(settings)).dispatch_daily(approximate=True)
+    return _models(_open(spark, folder, settings), _settings(settings)).dispatch_daily(approximate=True)
 
 
 def hauler_productivity_daily_approx(spark, folder, settings=None):
-    return _models(_open(spark, folder), _settings(settings)).hauler_productivity_daily(approximate=True)
+    return _models(_open(spark, folder, settings), _settings(settings)).hauler_productivity_daily(approximate=True)
 
 
 # -- latest versions ----------------------------------------------------------
 
 def latest_record_versions(spark, folder, settings=None):
-    return versions.latest_record_versions(_open(spark, folder).bronze())
+    return versions.latest_record_versions(_open(spark, folder, settings).bronze())
 
 
 def plant_ops_daily_dedup(spark, folder, settings=None):
     """Plant mart over latest ticket versions with each lane's hours counted once."""
-    wh = _open(spark, folder)
+    wh = _open(spark, folder, settings)
     return _written_models(wh, _settings(settings), ("tickets",), latest=True).plant_ops_daily(once_per_lane=True)
 
 
 def dispatch_daily_dedup(spark, folder, settings=None):
-    return _models(_open(spark, folder), _settings(settings), latest=True).dispatch_daily()
+    return _models(_open(spark, folder, settings), _settings(settings), latest=True).dispatch_daily()
 
 
 def hauler_productivity_daily_dedup(spark, folder, settings=None):
-    return _models(_open(spark, folder), _settings(settings), latest=True).hauler_productivity_daily()
+    return _models(_open(spark, folder, settings), _settings(settings), latest=True).hauler_productivity_daily()
 
 
 def billing_ar_daily_dedup(spark, folder, settings=None):
-    return _models(_open(spark, folder), _settings(settings), latest=True).billing_ar_daily()
+    return _models(_open(spark, folder, settings), _settings(settings), latest=True).billing_ar_daily()
 
 
 # -- alerts and dashboards -----------------------------------------------------
 
 def _marts(spark, folder, settings):
     s = _settings(settings)
-    m = _written_models(_open(spark, folder), s, ("tickets", "invoices"))
+    m = _written_models(_open(spark, folder, settings), s, ("tickets", "invoices"))
     return s, m.plant_ops_daily(), m.dispatch_daily(), m.billing_ar_daily()
 
 
+def _direct(spark, folder, settings) -> tuple[RunSettings, Models]:
+    """Marts straight from bronze: nothing is written, and only the records of the marts used are read."""
+    return _settings(settings), _models(_open(spark, folder, settings), _settings(settings))
+
+
 def alert_yard_congestion(spark, folder, settings=None):
-    s, plant_mart, _, _ = _marts(spark, folder, settings)
-    return alerts.alert_yard_congestion(plant_mart, s.thresholds.yard_time_minutes)
+    s, m = _direct(spark, folder, settings)
+    return alerts.alert_yard_congestion(m.plant_ops_daily(), s.thresholds.yard_time_minutes)
 
 
 def alert_load_variance(spark, folder, settings=None):
-    s, plant_mart, _, _ = _marts(spark, folder, settings)
-    return alerts.alert_load_variance(plant_mart, s.thresholds.load_variance_percent)
+    s, m = _direct(spark, folder, settings)
+    return alerts.alert_load_variance(m.plant_ops_daily(), s.thresholds.load_variance_percent)
 
 
 def alert_late_deliveries(spark, folder, settings=None):
-    s, _, dispatch_mart, _ = _marts(spark, folder, settings)
-    return alerts.alert_late_deliveries(dispatch_mart, s.thresholds.late_delivery_minutes)
+    s, m = _direct(spark, folder, settings)
+    return alerts.alert_late_deliveries(m.dispatch_daily(), s.thresholds.late_delivery_minutes)
 
 
 def alert_ar_aging_risk(spark, folder, settings=None):
-    s, _, _, ar = _marts(spark, folder, settings)
-    return alerts.alert_ar_aging_risk(ar, s.thresholds.ar_overdue_amount)
+    s, m = _direct(spark, folder, settings)
+    return alerts.alert_ar_aging_risk(m.billing_ar_daily(), s.thresholds.ar_overdue_amount)
 
 
 def evaluate_alerts(spark, folder, settings=None):
@@ -226,16 +231,13 @@ def log_findings(wh: Warehouse, findings: DataFrame, triggered_at: dt.datetime)
     """Append findings to the alert log with a UTC trigger time; returns this run's rows."""
     rows = findings.select("alert_name", "severity", "details",
                            F.lit(triggered_at).cast("timestamp_ntz").alias("triggered_at"))
-    wh.store.append("alert_events", rows)
-    logged = wh.store.read_appended("alert_events", ALERT_EVENTS_SCHEMA)
-    if logged is None:
-        return rows.limit(0)
-    return logged.where(F.col("triggered_at") == F.lit(triggered_at).cast("timestamp_ntz"))
+    written = wh.store.append("alert_events", rows)
+    return wh.spark.read.schema(ALERT_EVENTS_SCHEMA).parquet(written)
 
 
 def alert_log(spark, folder, settings=None):
     s = _settings(settings)
-    wh = _open(spark, folder, "alerts")
+    wh = _open(spark, folder, settings, "alerts")
     m = _written_models(wh, s, ("tickets", "invoices"))
     findings = alerts.evaluate_alerts(m.plant_ops_daily(), m.dispatch_daily(), m.billing_ar_daily(), s.thresholds)
     return log_findings(wh, findings, s.resolved_triggered_at())
@@ -247,44 +249,44 @@ def latest_kpis(spark, folder, settings=None):
 
 
 def kpi_trends(spark, folder, settings=None):
-    _, plant_mart, dispatch_mart, _ = _marts(spark, folder, settings)
-    return dashboard.kpi_trends(plant_mart, dispatch_mart)
+    _, m = _direct(spark, folder, settings)
+    return dashboard.kpi_trends(m.plant_ops_daily(), m.dispatch_daily())
 
 
 def ar_buckets_long(spark, folder, settings=None):
-    _, _, _, ar = _marts(spark, folder, settings)
-    return dashboard.ar_buckets_long(ar)
+    _, m = _direct(spark, folder, settings)
+    return dashboard.ar_buckets_long(m.billing_ar_daily())
 
 
 def hauler_scorecard(spark, folder, settings=None):
-    m = _models(_open(spark, folder), _settings(settings))
+    m = _models(_open(spark, folder, settings), _settings(settings))
     return dashboard.hauler_scorecard(m.hauler_productivity_daily())
 
 
 def kpi_target_compare(spark, folder, settings=None):
     s = _settings(settings)
-    wh = _open(spark, folder)
+    wh = _open(spark, folder, settings)
     m = _written_models(wh, s)
     return quality.kpi_target_compare(m.plant_ops_daily(), m.dispatch_daily(), m.hauler_productivity_daily(),
                                       m.billing_ar_daily(), wh.table("kpi_targets"))
 
 
 def site_daily_overview(spark, folder, settings=None):
-    m = _written_models(_open(spark, folder), _settings(settings), ("tickets",))
+    m = _written_models(_open(spark, folder, settings), _settings(settings), ("tickets",))
     return dispatch.site_daily_overview(m.plant_ops_daily(), m.dispatch_daily())
 
 
 # -- extensions and quality -----------------------------------------------------
 
 def tickets_utc(spark, folder, settings=None):
-    return quality.tickets_utc(_open(spark, folder).bronze(), _settings(settings).tenant_zone)
+    return quality.tickets_utc(_open(spark, folder, settings).bronze(), _settings(settings).tenant_zone)
 
 
 def ar_history(spark, folder, settings=None, first_date: dt.date | None = None,
                last_date: dt.date | None = None):
     """Daily AR snapshots over [first_date, last_date], each as-of date a partition."""
     s = _settings(settings)
-    wh = _open(spark, folder, "ar-history")
+    wh = _open(spark, folder, settings, "ar-history")
     last = last_date or s.resolved_as_of_date()
     first = first_date or (last - dt.timedelta(days=30))
     rows = silver.normalise(wh.bronze(), "invoices", keep=["pulled_at"]).withColumn(
@@ -299,11 +301,11 @@ def read_gold_like(wh: Warehouse, table: str, columns: list[str]) -> DataFrame:
 
 
 def missing_timestamp_counts(spark, folder, settings=None):
-    return plant.missing_timestamp_counts(_models(_open(spark, folder), _settings(settings)).tickets())
+    return plant.missing_timestamp_counts(_models(_open(spark, folder, settings), _settings(settings)).tickets())
 
 
 def standardised_tonnage(spark, folder, settings=None):
-    wh = _open(spark, folder)
+    wh = _open(spark, folder, settings)
     tickets = _models(wh, _settings(settings)).tickets()
     first_seen = F.coalesce("ticket_ts", "loaded_ts", "check_in_ts")
     rows = (tickets.where(first_seen.isNotNull())
@@ -314,66 +316,66 @@ def standardised_tonnage(spark, folder, settings=None):
 
 
 def plant_ops_by_product(spark, folder, settings=None):
-    return plant.plant_ops_by_product(_models(_open(spark, folder), _settings(settings)).tickets())
+    return plant.plant_ops_by_product(_models(_open(spark, folder, settings), _settings(settings)).tickets())
 
 
 def ar_aging_by_customer(spark, folder, settings=None):
     s = _settings(settings)
-    wh = _open(spark, folder)
+    wh = _open(spark, folder, settings)
     bronze = wh.bronze()
     aged = Models(bronze, s).invoice_aging()
     return billing.ar_aging_by_customer(aged, versions.latest_silver(bronze, "customers"))
 
 
 def truck_daily_activity(spark, folder, settings=None):
-    return dispatch.truck_daily_activity(_models(_open(spark, folder), _settings(settings)).tickets())
+    return dispatch.truck_daily_activity(_models(_open(spark, folder, settings), _settings(settings)).tickets())
 
 
 def orders_by_schedule(spark, folder, settings=None):
-    return quality.orders_by_schedule(_models(_open(spark, folder), _settings(settings)).silver("orders"))
+    return quality.orders_by_schedule(_models(_open(spark, folder, settings), _settings(settings)).silver("orders"))
 
 
 def duplicate_records_report(spark, folder, settings=None):
-    return quality.duplicate_records_report(_open(spark, folder).bronze())
+    return quality.duplicate_records_report(_open(spark, folder, settings).bronze())
 
 
 def late_revisions(spark, folder, settings=None, max_lag_days: int = 2):
-    return quality.late_revisions(_models(_open(spark, folder), _settings(settings)).tickets(), max_lag_days)
+    return quality.late_revisions(_models(_open(spark, folder, settings), _settings(settings)).tickets(), max_lag_days)
 
 
 def landing_volume_daily(spark, folder, settings=None):
-    return quality.landing_volume_daily(_open(spark, folder).bronze())
+    return quality.landing_volume_daily(_open(spark, folder, settings).bronze())
 
 
 def orphan_references(spark, folder, settings=None):
-    return quality.orphan_references(_open(spark, folder).bronze())
+    return quality.orphan_references(_open(spark, folder, settings).bronze())
 
 
 def pay_to_work_reconciliation(spark, folder, settings=None):
-    bronze = _open(spark, folder).bronze()
+    bronze = _open(spark, folder, settings).bronze()
     return hauler.pay_to_work_reconciliation(silver.normalise(bronze, "hauler_pay"),
                                              silver.normalise(bronze, "tickets"),
                                              versions.latest_silver(bronze, "tickets"))
 
 
 def unmatched_hauler_pay(spark, folder, settings=None):
-    m = _models(_open(spark, folder), _settings(settings))
+    m = _models(_open(spark, folder, settings), _settings(settings))
     return hauler.unmatched_hauler_pay(m.hauler_pay_daily(), m.hauler_productivity_daily())
 
 
 def order_ticket_rollup(spark, folder, settings=None):
-    bronze = _open(spark, folder).bronze()
+    bronze = _open(spark, folder, settings).bronze()
     return quality.order_ticket_rollup(versions.latest_silver(bronze, "tickets"),
                                        silver.normalise(bronze, "orders"))
 
 
 def dispatch_event_summary(spark, folder, settings=None):
-    return quality.dispatch_event_summary(silver.normalise(_open(spark, folder).bronze(), "dispatch_events"))
+    return quality.dispatch_event_summary(silver.normalise(_open(spark, folder, settings).bronze(), "dispatch_events"))
 
 
 def bronze_validation(spark, folder, settings=None):
     """Rejected bronze rows with reasons, also written to a quarantine table."""
-    wh = _open(spark, folder, "bronze-validation")
+    wh = _open(spark, folder, settings, "bronze-validation")
     rejected = quality.bronze_validation(wh.bronze(), wh.table("entity_config"))
     wh.store.overwrite("quarantine_bronze", rejected)
     return wh.store.read("quarantine_bronze").select("entity", "pulled_at", "window_start", "record_json", "reason")
@@ -382,51 +384,51 @@ def bronze_validation(spark, folder, settings=None):
 # -- schema drift ---------------------------------------------------------------
 
 def schema_fields(spark, folder, settings=None):
-    return drift.schema_fields(_open(spark, folder).table("schema_snapshots"))
+    return drift.schema_fields(_open(spark, folder, settings).table("schema_snapshots"))
 
 
 def schema_breaking_changes(spark, folder, settings=None):
-    return drift.schema_breaking_changes(_open(spark, folder).table("schema_snapshots"))
+    return drift.schema_breaking_changes(_open(spark, folder, settings).table("schema_snapshots"))
 
 
 def schema_check(spark, folder, settings=None):
     """Per-candidate pass/fail rows (written to the store); see ``haulkpi.cli`` for the exit-code gate."""
-    wh = _open(spark, folder, "schema-check")
+    wh = _open(spark, folder, settings, "schema-check")
     wh.store.overwrite("schema_check", drift.schema_check(wh.table("schema_snapshots")))
     return wh.store.read("schema_check").select("snapshot_id", "tenant", "issues", "passed")
 
 
 def schema_drift_between_versions(spark, folder, settings=None):
-    return drift.schema_drift_between_versions(_open(spark, folder).table("schema_snapshots"))
+    return drift.schema_drift_between_versions(_open(spark, folder, settings).table("schema_snapshots"))
 
 
 # -- ingest ---------------------------------------------------------------------
 
 def sync_windows(spark, folder, settings=None):
     s = _settings(settings)
-    wh = _open(spark, folder)
+    wh = _open(spark, folder, settings)
     config = wh.table("entity_config")
-    requested = ingest.check_entities(config, s.entities)
-    return ingest.sync_windows(config, wh.sync_state(), end_at=s.resolved_sync_end(), entities=requested,
+    requested = ingest.requested_entities(config, s.entities)
+    return ingest.sync_windows(requested, wh.sync_state(), end_at=s.resolved_sync_end(),
                                start_at=s.sync_start, window_days=s.window_days).drop("position")
 
 
 def fetch_validation(spark, folder, settings=None):
-    return ingest.validate_fetches(_open(spark, folder, "fetch-validation"), _settings(settings).max_pages)
+    return ingest.validate_fetches(_open(spark, folder, settings, "fetch-validation"), _settings(settings).max_pages)
 
 
 def page_records(spark, folder, settings=None):
-    return ingest.unnest_pages(_open(spark, folder, "page-records"))
+    return ingest.unnest_pages(_open(spark, folder, settings, "page-records"))
 
 
 def land_bronze(spark, folder, settings=None):
     s = _settings(settings)
-    return ingest.land_bronze(_open(spark, folder, "land-bronze"), s.resolved_pulled_at(), s.max_pages)
+    return ingest.land_bronze(_open(spark, folder, settings, "land-bronze"), s.resolved_pulled_at(), s.max_pages)
 
 
 def incremental_sync(spark, folder, settings=None):
     """Land what is new since each checkpoint; fails (after landing) at a window without a valid fetch."""
-    result = ingest.run_sync(_open(spark, folder, "sync"), _settings(settings))
+    result = ingest.run_sync(_open(spark, folder, settings, "sync"), _settings(settings))
     result.raise_if_failed()
     return result.landed
 
@@ -436,18 +438,18 @@ def backfill_sync(spark, folder, settings=None):
     s = _settings(settings)
     if s.sync_start is None:
         raise ValueError("a backfill needs an explicit sync_start")
-    result = ingest.run_sync(_open(spark, folder, "backfill"), s)
+    result = ingest.run_sync(_open(spark, folder, settings, "backfill"), s)
     result.raise_if_failed()
     return result.landed
 
 
 def advance_checkpoint(spark, folder, settings=None):
-    result = ingest.run_sync(_open(spark, folder, "sync"), _settings(settings))
+    result = ingest.run_sync(_open(spark, folder, settings, "sync"), _settings(settings))
     return result.state
 
 
 def sync_manifest(spark, folder, settings=None):
-    result = ingest.run_sync(_open(spark, folder, "sync"), _settings(settings))
+    result = ingest.run_sync(_open(spark, folder, settings, "sync"), _settings(settings))
     return result.manifest
 
 
@@ -455,33 +457,33 @@ def sync_manifest(spark, folder, settings=None):
 
 def build_models_job(spark, folder, settings=None):
     """Replace six silver tables and then four marts; (table_name, row_count) read back."""
-    return build_models(_open(spark, folder, "models"), _settings(settings))
+    return build_models(_open(spark, folder, settings, "models"), _settings(settings))
 
 
 def export_csv(spark, folder, settings=None, destination: str | None = None):
     from haulkpi.plans.exports import export_marts
     s = _settings(settings)
-    wh = _open(spark, folder, "export")
-    marts = _models(wh, s).gold()
+    wh = _open(spark, folder, settings, "export")
+    marts = _written_models(wh, s).gold()
     return export_marts(spark, marts, destination or f"{wh.store.root}/exports", s.resolved_report_clock())
 
 
 def daily_refresh(spark, folder, settings=None):
     from haulkpi.plans.refresh import run_daily_refresh
-    return run_daily_refresh(_open(spark, folder, "daily-refresh"), _settings(settings))
+    return run_daily_refresh(_open(spark, folder, settings, "daily-refresh"), _settings(settings))
 
 
 def incremental_mart_refresh(spark, folder, settings=None):
     from haulkpi.plans.refresh import refresh_after_sync
-    return refresh_after_sync(_open(spark, folder, "mart-refresh"), _settings(settings))
+    return refresh_after_sync(_open(spark, folder, settings, "mart-refresh"), _settings(settings))
 
 
 def stream_ingest_pages(spark, folder, settings=None):
     from haulkpi.streaming.pages import land_pages_stream
-    return land_pages_stream(_open(spark, folder, "stream-pages"))
+    return land_pages_stream(_open(spark, folder, settings, "stream-pages"))
 
 
 def stream_silver_tickets(spark, folder, settings=None):
     from haulkpi.streaming.silver import silver_tickets_stream
-    return silver_tickets_stream(_open(spark, folder, "stream-silver"))
+    return silver_tickets_stream(_open(spark, folder, settings, "stream-silver"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulkpi.session import new_run_folder, prepare
 from haulkpi.sources.store import TableStore
-from haulkpi.sources.tables import BRONZE_SCHEMA, SYNC_STATE_SCHEMA, read_table, widen_narrow_scan
+from haulkpi.sources.tables import BRONZE_SCHEMA, SYNC_STATE_SCHEMA, read_table
 
 
 @dataclasses.dataclass
@@ -35,13 +35,16 @@ class Warehouse:
 
     def bronze(self) -> DataFrame:
         landed = self.table("bronze_events")
-        appended = self.store.read_appended("bronze_events", BRONZE_SCHEMA)
-        bronze = landed if appended is None else landed.unionByName(appended)
-        return widen_narrow_scan(bronze, self.spark)
+        appended = self.bronze_appended()
+        return landed if appended is None else landed.unionByName(appended)
+
+    def bronze_appended(self) -> DataFrame | None:
+        """Rows that syncs on this warehouse have landed; None before the first one."""
+        return self.store.read_appended("bronze_events", BRONZE_SCHEMA)
 
     def pages(self) -> DataFrame:
-        """Landed API page files (payloads are parsed per row, so narrow scans are widened)."""
-        return widen_narrow_scan(self.table("api_pages"), self.spark)
+        """Landed API page files."""
+        return self.table("api_pages")
 
     def sync_state(self) -> DataFrame:
         if self.store.table_path("sync_state") is not None:

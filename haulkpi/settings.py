@@ -25,6 +25,8 @@ class AlertThresholds:
 class RunSettings:
     """Parameters of one warehouse run."""
 
+    # Folder that keeps tables, checkpoints and logs from run to run; None for a new folder each time.
+    warehouse: str | None = None
     # Sync: windows run up to sync_end; landed rows are stamped with pulled_at.
     sync_end: dt.datetime | None = None
     pulled_at: dt.datetime | None = None

@@ -31,6 +31,10 @@ def _json_at(json_text: Column, path: Column) -> Column:
     return F.call_function("get_json_object", json_text, path)
 
 
+def _typed_at(document: Column, path: Column, kind: str) -> Column:
+    return F.call_function("try_variant_get", document, _path(path), F.lit(kind))
+
+
 def _path(base: Column, *suffix: str) -> Column:
     return F.concat(F.lit("$."), base, *[F.lit("." + s) for s in suffix])
 
@@ -47,14 +51,16 @@ def parse_pages(pages: DataFrame, entity_config: DataFrame) -> DataFrame:
     rows = pages.join(config, "entity", "left")
     doc = jf.parse_document(F.col("payload"))
     errors = F.try_variant_get(doc, "$.errors", "string")
-    data = F.try_variant_get(doc, "$.data", "string")
+    has_data = F.schema_of_variant(F.try_variant_get(doc, "$.data", "variant")).isNotNull()
     nodes = _json_at(F.col("payload"), _path(F.col("root_path")))
     info = _json_at(F.col("payload"), _path(F.col("page_info_path")))
-    has_errors = errors.isNotNull() & ~errors.isin("[]", "{}", "")
-    n_records = F.json_array_length(nodes)
-    info_is_object = F.json_object_keys(info).isNotNull()
+    has_errors = errors.isNotNull() & ~errors.isin("[]", "{}", "", "false", "0")
+    # Types are those of the JSON values: text that looks like a list is not one.
+    is_list = _typed_at(doc, F.col("root_path"), "array<variant>").isNotNull()
+    info_is_object = _typed_at(doc, F.col("page_info_path"), "map<string,variant>").isNotNull()
+    n_records = F.when(is_list, F.json_array_length(nodes))
     reason = (F.when(has_errors, "errors")
-              .when(data.isNull() | F.col("root_path").isNull(), "no_data")
+              .when(~has_data | F.col("root_path").isNull(), "no_data")
               .when(nodes.isNull() | info.isNull(), "missing_path")
               .when(n_records.isNull() | ~info_is_object, "wrong_type"))
     has_next = _json_at(F.col("payload"), _path(F.col("page_info_path"), "hasNextPage"))
@@ -118,7 +124,7 @@ def page_records(parsed_pages: DataFrame) -> DataFrame:
     record as JSON text. A page received twice yields its records twice.
     """
     valid = parsed_pages.where(F.col("page_reason").isNull())
-    records = F.from_json(F.col("nodes_json"), "array<string>")
+    records = F.transform(F.from_json(F.col("nodes_json"), "array<string>"), lambda x: F.coalesce(x, F.lit("null")))
     return valid.select("page_id", "fetch_id", "entity", "window_start", "window_end",
                         "received_at", "updated_at_field",
                         F.posexplode(records).alias("_pos", "record_json")).select(

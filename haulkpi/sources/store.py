@@ -7,8 +7,8 @@ Layout under one warehouse root (any Hadoop file system path):
   job commits, and readers open the newest committed version, so a reader never
   sees a half-written table and a table is never overwritten while it is read.
   Earlier versions stay readable.
-* Appended tables (bronze, alert log) live in ``<root>/<table>/data`` and use
-  Spark's append commit.
+* Appended tables (bronze, alert log) live in ``<root>/<table>/data``, one folder
+  for each append, so what a run added can be read back alone.
 * Date-partitioned marts can be upserted in place with dynamic partition
   overwrite: only the partitions present in the new rows are replaced.
 """
@@ -88,12 +88,8 @@ class TableStore:
         path = self.table_path(name)
         if path is None:
             return self.overwrite(name, df, partition_by)
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(path))
         return path
 
     # -- appended tables ---------------------------------------------------
@@ -101,8 +97,9 @@ class TableStore:
         return f"{self.root}/{name}/data"
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        path = self.append_path(name)
-        writer = df.write.mode("append")
+        """Write rows to a folder of their own in the appended table; returns that folder."""
+        path = f"{self.append_path(name)}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

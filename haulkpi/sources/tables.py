@@ -9,7 +9,7 @@ dataset directory of that name (e.g. bronze partitioned by ``entity``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType,
+from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
 
 BRONZE_SCHEMA = StructType([
@@ -80,8 +80,6 @@ ALERT_EVENTS_SCHEMA = StructType([
     StructField("triggered_at", TimestampNTZType()),
 ])
 
-QUARANTINE_FLAG = BooleanType()
-
 SCHEMAS = {
     "bronze_events": BRONZE_SCHEMA,
     "api_pages": API_PAGES_SCHEMA,
@@ -103,22 +101,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def widen_narrow_scan(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Spread a scan that has fewer input splits than half the cluster's cores.
-
-    A landed table written as one large row group reads as a single split, so
-    the per-row JSON parsing after it would run on one core. Only then is the
-    scan round-robin repartitioned to the default parallelism; a wide scan
-    (the normal case on a cluster with many files) is returned unchanged and
-    gains no shuffle.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits * 2 <= cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_bronze(spark: SparkSession, folder: str, entities: list[str] | None = None) -> DataFrame:
     """Bronze rows, optionally only those of some entities (pushed to the scan)."""
     bronze = read_table(spark, folder, "bronze_events")

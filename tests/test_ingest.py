@@ -79,7 +79,7 @@ def test_windows_with_longer_step(spark):
 
 def test_unknown_entity_rejected(spark):
     with pytest.raises(ingest.UnknownEntityError):
-        ingest.check_entities(config(spark), ["tickets", "yard_checks"])
+        ingest.requested_entities(config(spark), ["tickets", "yard_checks"])
 
 
 def test_page_and_fetch_checks(spark):
@@ -167,8 +167,10 @@ def test_empty_window_advances_and_rerun_lands_nothing(spark):
     first = ingest.run_sync(wh, settings)
     assert not first.failed and first.landed.count() == 1
     assert {r.entity: r.last_synced_at for r in first.state.collect()} == {"tickets": d2, "orders": d2}
-    second = ingest.run_sync(wh, settings.replace(pulled_at=D(2026, 1, 3, 7)))
+    second = ingest.run_sync(wh, settings)
     assert second.landed.count() == 0 and not second.failed
+    assert {r.entity: r.rows_landed for r in second.manifest.collect()} == {"tickets": 0, "orders": 0}
+    assert wh.bronze_appended().count() == 1
 
 
 def test_backfill_moves_checkpoint_back_and_lands_duplicates(spark):

@@ -111,7 +111,8 @@ def test_latest_versions_keep_null_ids_and_one_per_id(spark, sf001):
     keyed = latest.where("record_id IS NOT NULL")
     assert keyed.count() == keyed.select("entity", "record_id").distinct().count()
     bronze = Warehouse.open(spark, sf001).bronze()
-    assert latest.where("record_id IS NULL").count() >= 0
+    assert latest.where("record_id IS NULL").count() == \
+        jobs.duplicate_records_report(spark, sf001).agg(F.sum("null_id_rows")).collect()[0][0]
     assert keyed.select("entity", "record_id").distinct().count() == \
         jobs.duplicate_records_report(spark, sf001).agg(F.sum("distinct_ids")).collect()[0][0]
     assert bronze.count() >= latest.count()
