@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 256
 PACK_ROWS = 8192  # vectors that travel together
 LANE_ROWS = 1024  # queries answered together
+LARGEST = 2**26  # of a scaled component, so that every score fits 64 bits
 EXACT = 2**53  # whole numbers below this are exact in double precision
 
 
@@ -43,10 +44,9 @@ def _pack(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBat
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    """Vectors as rows; shorter ones end in zeros. Python integers where doubles would not be exact."""
+    """Vectors as rows; shorter ones end in zeros."""
     vectors = column.to_pylist()
-    largest = max((abs(x) for vector in vectors for x in vector), default=0)
-    out = np.zeros((len(vectors), width), np.float64 if largest < 2**26 else object)
+    out = np.zeros((len(vectors), width))
     for row, vector in enumerate(vectors):
         out[row, : len(vector)] = vector
     return out
@@ -82,11 +82,8 @@ def _answer(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
             asked, at, ids, vectors = (batch.column(c)[row].values for c in range(4))
             width = max((len(x) for x in (*at, *vectors)), default=0)
             queries, held = _matrix(at, width), _matrix(vectors, width)
-            if queries.dtype == object or held.dtype == object or width >= 2:
-                top = float(np.abs(queries).max(initial=0)) * float(np.abs(held).max(initial=0)) * max(width, 1)
-                if top >= EXACT:
-                    queries, held = queries.astype(object), held.astype(object)
-                    queries, held = (np.vectorize(int, otypes=[object])(x) for x in (queries, held))
+            if np.abs(queries).max(initial=0) * np.abs(held).max(initial=0) * width >= EXACT:
+                queries, held = queries.astype(np.int64), held.astype(np.int64)
             rows = [(q, rank, one, score) for q, best in top_scores(queries, ids.to_numpy(), held, k)
                     for rank, (score, one) in enumerate(best)]
             number, _, found, score = zip(*rows) if rows else ((), (), (), ())
@@ -100,10 +97,10 @@ def nearest(vectors: DataFrame, is_query, vector_id: str = "vec_id", vector: str
     """``query_id``, ``rank`` (from 1), ``vec_id``, ``score`` of the ``k`` best other rows for each query row.
 
     Components become ``floor(scale * x)``. Ties go to the smaller id. Null vectors and vectors with null or
-    non-finite components take no part; shorter vectors count as ending in zeros. Rows with a repeated id are rows of
+    non-finite components, or with any of 2**26 or more after scaling, take no part; shorter vectors count as ending in zeros. Rows with a repeated id are rows of
     their own: each query row gets its own answer and meets all rows but itself. An empty table gives an empty result.
     """
-    usable = F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x * scale) < LARGEST))
     source = (vectors.select(F.col(vector_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
               .where(usable & F.col("id").isNotNull())
               .select("id", F.transform("vector", lambda x: F.floor(x * scale)).alias("vector")))

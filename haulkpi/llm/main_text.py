@@ -4,8 +4,9 @@ Elements that never hold an article (menus, forms, adverts and the like, by tag
 or by class name) go first. Every paragraph left gives points for its length and
 its commas to the elements around it, fewer with each level. An element's score
 is discounted by the share of its text that is links. The best one is the
-article's container; siblings that read like text are kept with it, and where an
-article element surrounds it, all of that is the article.
+article's container; siblings that read like text are kept with it. Where a page
+has one article element, or one surrounds the container, all of that is the
+article.
 """
 
 from __future__ import annotations
@@ -131,6 +132,12 @@ def _density(one: Element) -> float:
     return one.linked / one.size if one.size else 0.0
 
 
+def _within(one: Element | None, outer: Element) -> bool:
+    while one is not None and one is not outer:
+        one = one.parent
+    return one is outer
+
+
 def main_text(page: str | None) -> str:
     """Text of the article of a page; empty without any."""
     root = Tree(page or "").root
@@ -156,7 +163,8 @@ def main_text(page: str | None) -> str:
                 above.score += points / (1 if level == 1 else 2 if level == 2 else 3 * level)
                 above, level = above.parent, level + 1
     best = max(order, key=lambda one: one.score * (1 - _density(one)))
-    around = best
+    articles = [one for one in order if one.tag in ARTICLES and one.size]
+    around = articles[0] if articles and all(_within(one, articles[0]) for one in articles) else best
     while around is not None and around.tag not in ARTICLES:
         around = around.parent
     if around is not None or best.parent is None or best.tag == "body":

@@ -242,6 +242,7 @@ def fit(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     trained = _trained([held[k] for k in once], names, labels[once])
     if trained is None:
         return ToxicityModel(None, 0.0, (1.0, float(-1 - np.log(share / (1 - share)))))
+    once = np.random.default_rng(5).permutation(once)
     margins, seen = [], []
     for half in (0, 1):
         own, other = once[half::2], once[1 - half :: 2]
