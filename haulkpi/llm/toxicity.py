@@ -185,19 +185,19 @@ def _curve(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 def _distinct_words(column: pa.Array) -> tuple[list[np.ndarray], list[bytes]]:
     """The distinct words of each text as numbers, and the words by number."""
-    numbers: dict[int, int] = {}
-    names: list[bytes] = []
-    held: list[np.ndarray] = []
+    texts: list[np.ndarray] = []
+    known, names = np.zeros(0, np.uint64), np.zeros(0, object)
     for chars, starts, ends, first in _normalised(column):
         hashes = word_hashes(chars, starts, ends)
-        for a, b in zip(first[:-1], first[1:]):
-            distinct, at = np.unique(hashes[a:b], return_index=True)
-            for one, k in zip(distinct.tolist(), at.tolist()):
-                if one not in numbers:
-                    numbers[one] = len(names)
-                    names.append(chars[starts[a + k] : ends[a + k]].tobytes())
-            held.append(np.array([numbers[one] for one in distinct.tolist()], np.int64))
-    return held, names
+        texts += [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
+        distinct, at = np.unique(hashes, return_index=True)
+        new = ~np.isin(distinct, known)
+        more = np.empty(int(new.sum()), object)
+        more[:] = [chars[starts[k] : ends[k]].tobytes() for k in at[new].tolist()]
+        known, names = np.concatenate((known, distinct[new])), np.concatenate((names, more))
+    order = np.argsort(known)
+    known = known[order]
+    return [np.searchsorted(known, one).astype(np.int32) for one in texts], names[order].tolist()
 
 
 def _trained(held: list[np.ndarray], names: list[bytes], toxic: np.ndarray) -> tuple[np.ndarray, float] | None:
@@ -214,12 +214,12 @@ def _trained(held: list[np.ndarray], names: list[bytes], toxic: np.ndarray) -> t
     values, vectors = np.linalg.eigh(_kernel(landmarks, landmarks))
     good = values > 1e-6 * values.max()
     whiten = vectors[:, good] / np.sqrt(values[good])
-    chars, starts, ends = _joined(every)
     features, labels = _kernel(bad + ordinary, landmarks) @ whiten, np.repeat([1.0, -1.0], [len(bad), len(ordinary)])
     for _ in range(4):
         weights = _machine(features, labels, np.where(labels > 0, 20.0 * (labels < 0).sum() / len(bad), 20.0))
         table, bias = _folded(landmarks, whiten @ weights[:-1]), float(weights[-1])
-        worst = np.argsort(-_word_scores(chars, starts, ends, table))[:500]
+        scores = [_word_scores(*_joined(every[k : k + 20000]), table) for k in range(0, len(every), 20000)]
+        worst = np.argsort(-np.concatenate(scores))[:500]
         more = sorted({every[k] for k in worst} - set(ordinary))  # ordinary words that it takes for insults
         if not more:
             break
@@ -229,13 +229,14 @@ def _trained(held: list[np.ndarray], names: list[bytes], toxic: np.ndarray) -> t
     return table, bias
 
 
-def fit(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
+def fit(texts: list[str | None] | pa.Array, toxic: list[int]) -> ToxicityModel:
     """Train on labelled texts. Where no word tells the labels apart, every text gets the share of toxic ones.
 
     The curve from margins to probabilities comes from texts that a machine has not seen: each half of the training
     set is judged by a machine trained on the other half.
     """
-    column, labels = pa.array(texts, pa.large_string()), np.array(toxic, bool)
+    column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())
+    labels = np.array(toxic, bool)
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     held, names = _distinct_words(column)
     once = np.array(sorted({x.tobytes(): k for k, x in enumerate(held)}.values()), np.int64)  # copies tell nothing new
@@ -267,9 +268,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, document_id: str, t
         return fit([], [])
     picked = known.sparkSession.createDataFrame(rows, "id long, toxic int")
     texts = (documents.select(F.col(document_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-             .join(F.broadcast(picked), "id").collect())
-    texts.sort(key=lambda row: (row.id, row.text or "", row.toxic))
-    return fit([row.text for row in texts], [row.toxic for row in texts])
+             .join(F.broadcast(picked), "id").toArrow().sort_by([("id", "ascending"), ("text", "ascending")]))
+    return fit(texts["text"].cast(pa.large_string()).combine_chunks(), texts["toxic"].to_pylist())
 
 
 def _scored(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
