@@ -118,7 +118,8 @@ def build_models(wh: Warehouse, settings: RunSettings) -> DataFrame:
 
     The silver tables are written concurrently, then the marts are computed
     from the committed silver files (the JSON is parsed once per run) and
-    written concurrently. Row counts are read back from the committed versions.
+    written concurrently, in a folder for each date, so that a later refresh can
+    replace single days. Row counts are read back from the committed versions.
     """
     bronze = wh.bronze()
     specs = list(silver.ENTITY_SPECS.items())
@@ -126,8 +127,8 @@ def build_models(wh: Warehouse, settings: RunSettings) -> DataFrame:
                       for entity, (table, _, _) in specs])
     written = {table: wh.store.read(table, silver_schema(entity)) for entity, (table, _, _) in specs}
     marts = Models(None, settings, silver_tables=written).gold()
-    run_concurrently([functools.partial(wh.store.overwrite, table, frame.select(*MART_COLUMNS[table]))
-                      for table, frame in marts.items()])
+    run_concurrently([functools.partial(wh.store.overwrite, table, frame.select(*MART_COLUMNS[table]),
+                                        [GOLD_DATES[table]]) for table, frame in marts.items()])
     counts = []
     for table in list(written) + list(GOLD_TABLES):
         frame = wh.store.read(table)

@@ -53,9 +53,8 @@ def refresh_marts(wh: Warehouse, landed: DataFrame, settings: RunSettings) -> No
     """Recompute only the service days touched by ``landed`` and merge them into the marts.
 
     Inputs are restricted to the affected days (a semi-join with the small set
-    of days) before aggregating. Each mart's new version keeps every row of an
-    unaffected day exactly as it was and replaces the affected days' rows; it
-    is published as a new committed version, so readers switch atomically.
+    of days) before aggregating. The marts lie in a folder for each day; only
+    the folders of affected days are replaced.
     """
     days = _affected_days(landed, settings)
     full = Models(wh.bronze(), settings)
@@ -73,11 +72,7 @@ def refresh_marts(wh: Warehouse, landed: DataFrame, settings: RunSettings) -> No
     refreshed["gold_hauler_productivity_daily"] = hauler.hauler_productivity_daily(
         tickets, hauler.hauler_pay_daily(pay))
     for table, frame in refreshed.items():
-        date_col = GOLD_DATES[table]
-        kept = read_gold(wh, table).join(days[table].withColumnRenamed("service_date", date_col),
-                                         date_col, "left_anti")
-        merged = kept.unionByName(frame.select(*MART_COLUMNS[table]))
-        wh.store.overwrite(table, merged.select(*MART_COLUMNS[table]))
+        wh.store.upsert_partitions(table, frame.select(*MART_COLUMNS[table]), [GOLD_DATES[table]])
 
 
 def refresh_after_sync(wh: Warehouse, settings: RunSettings) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 import tempfile
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from haulkpi.functions import json_fields as jf
 from haulkpi.operators import billing
 from haulkpi.plans import jobs
+from haulkpi.plans.models import MART_COLUMNS, Models, read_gold
 from haulkpi.plans.warehouse import Warehouse
 from haulkpi.sources import pages as pg
 from haulkpi.sources.api import fetch_pages, land_pages
@@ -103,3 +105,25 @@ def test_units_match_whatever_white_space_surrounds_them(spark):
     units = spark.createDataFrame([("TON", 1.0)], "unit_code string, tons_per_unit double")
     got = standardised_tonnage(rows, units).first()
     assert (got.ticket_rows, got.net_tons, got.unmatched_rows) == (3, 5.0, 1)
+
+
+def test_refresh_replaces_only_affected_days_and_equals_a_rebuild(spark, data_root):
+    folder, root = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="run-")
+    settings = REPLAY.replace(warehouse=root)
+    jobs.build_models_job(spark, folder, settings)
+
+    def files():
+        return {path: path.stat().st_mtime_ns for path in pathlib.Path(root).glob("gold_plant_ops_daily/*/*/*.parquet")}
+
+    before = files()
+    jobs.incremental_mart_refresh(spark, folder, settings)
+    after = files()
+    kept = {path for path in before if after.get(path) == before[path]}
+    assert kept and len(kept) < len(after)
+    warehouse = Warehouse.open(spark, folder, root)
+    rebuilt = Models(warehouse.bronze(), settings).gold()
+    for table in ("gold_plant_ops_daily", "gold_dispatch_daily", "gold_hauler_productivity_daily"):
+        def rows(frame):
+            values = ([round(x, 6) if isinstance(x, float) else x for x in row] for row in frame.select(*MART_COLUMNS[table]).collect())
+            return sorted(values, key=str)
+        assert rows(read_gold(warehouse, table)) == rows(rebuilt[table])
