@@ -59,13 +59,16 @@ class TableStore:
 
     # -- replaced tables ---------------------------------------------------
     def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write a new committed version of ``name``; returns its folder."""
+        """Write a new committed version of ``name``; returns its folder.
+
+        Partitioned tables are marts, small for each partition: one task writes each folder, as one file.
+        """
         stamp = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{stamp}"
-        writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+            df.repartition(*partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
         return path
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
@@ -88,7 +91,7 @@ class TableStore:
         path = self.table_path(name)
         if path is None:
             return self.overwrite(name, df, partition_by)
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(path))
         return path
 
