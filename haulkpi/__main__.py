@@ -63,7 +63,8 @@ def main(argv: list[str] | None = None) -> int:
                                    args.max_overdue),
         entities=tuple(args.entities.split(",")) if args.entities else None)
     spark = build_session("haulkpi-" + args.job)
-    result = JOBS[args.job](spark, args.tables, settings)
+    options = {"strict": True} if args.job == "sync_from_api" else {}  # an incomplete sync ends with a failure status
+    result = JOBS[args.job](spark, args.tables, settings, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

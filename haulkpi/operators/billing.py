@@ -121,3 +121,29 @@ def ar_history(invoices_with_landing: DataFrame, first_date: dt.date, last_date:
             .select(F.col("day").alias("as_of_date"), F.col("total").alias("total_open_ar"),
                     *[F.col(b).alias(f"ar_{b}") for b in BUCKETS],
                     F.col("customers").cast("bigint").alias("customers_with_open_ar")))
+
+
+def ar_movements_daily(invoices_with_landing: DataFrame) -> DataFrame:
+    """How open receivables changed from one landing day to the next.
+
+    ``invoices_with_landing`` is silver invoice rows with the pulled time and record text they landed with. An
+    invoice's balance on a day is that of its latest version landed by then; it can only change on days on which
+    the invoice lands. Versions are reduced to one per invoice and landing day before anything runs over time.
+    """
+    balance = F.greatest(F.coalesce("open_balance", F.lit(0.0)), F.lit(0.0)).cast("decimal(30,9)")
+    version = F.struct("updated_at", "bronze_pulled_at", "bronze_record_json", balance.alias("balance"))
+    landed = (invoices_with_landing.where("invoice_id IS NOT NULL")
+              .groupBy("invoice_id", F.to_date("bronze_pulled_at").alias("landed_date")).agg(F.max(version).alias("version")))
+    by_day = Window.partitionBy("invoice_id").orderBy("landed_date")
+    known = landed.select("invoice_id", "landed_date", F.max("version").over(by_day)["balance"].alias("balance"))
+    change = F.col("balance") - F.col("before")
+    zero = F.lit(0).cast("decimal(30,9)")
+    days = (known.withColumn("before", F.lag("balance").over(by_day)).groupBy("landed_date")
+            .agg(*(F.coalesce(F.sum(amount), zero).alias(name) for name, amount in (
+                ("invoiced", F.when(F.col("before").isNull(), F.col("balance"))),
+                ("increases", F.when(change > 0, change)), ("reductions", F.when(change < 0, -change))))))
+    net = F.col("invoiced") + F.col("increases") - F.col("reductions")
+    closing = F.sum(net).over(Window.orderBy("landed_date"))  # one row per landing day
+    return (days.withColumn("closing_ar", closing)
+            .select("landed_date", (F.col("closing_ar") - net).cast("double").alias("opening_ar"),
+                    *(F.col(c).cast("double").alias(c) for c in ("invoiced", "increases", "reductions", "closing_ar"))))

@@ -102,11 +102,15 @@ def order_ticket_rollup(latest_tickets: DataFrame, orders: DataFrame) -> DataFra
                     "tickets", "total_net_weight", "first_ticket_ts", "last_ticket_ts"))
 
 
+def valid_position() -> Column:
+    """Whether ``latitude`` and ``longitude`` are on the globe and not the 0, 0 of a missing fix."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    return (lat.isNotNull() & lon.isNotNull() & lat.between(-90, 90) & lon.between(-180, 180)
+            & ~((lat == 0) & (lon == 0)))
+
+
 def dispatch_event_summary(events: DataFrame) -> DataFrame:
     """Per ticket: event rows, types, time span, deliveries and usable GPS fixes."""
-    lat, lon = F.col("latitude"), F.col("longitude")
-    usable = (lat.isNotNull() & lon.isNotNull() & lat.between(-90, 90) & lon.between(-180, 180)
-              & ~((lat == 0) & (lon == 0)))
     return (events.where(F.col("ticket_id").isNotNull())
             .groupBy("ticket_id")
             .agg(F.count(F.lit(1)).alias("events"),
@@ -114,7 +118,7 @@ def dispatch_event_summary(events: DataFrame) -> DataFrame:
                  F.min("event_ts").alias("first_event_ts"),
                  F.max("event_ts").alias("last_event_ts"),
                  F.count_if(F.col("event_type") == "DELIVERED").alias("delivered_events"),
-                 F.count_if(usable).alias("valid_positions")))
+                 F.count_if(valid_position()).alias("valid_positions")))
 
 
 # Documented relationships: (name, child entity, child reference field, parent entity).

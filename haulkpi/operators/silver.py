@@ -162,11 +162,13 @@ def field_column(field: Field) -> Column:
     return F.expr(field_sql(field)[2]).alias(field.name)
 
 
-def normalise(bronze: DataFrame, entity: str, keep: list[str] | None = None) -> DataFrame:
+def normalise(bronze: DataFrame, entity: str, keep: list[str] | None = None,
+              instants: list[str] | None = None) -> DataFrame:
     """Typed silver rows for one entity, one per bronze row.
 
     ``keep`` names bronze columns to carry along (prefixed ``bronze_``), e.g.
-    ``pulled_at`` for history or version selection.
+    ``pulled_at`` for history or version selection. ``instants`` names timestamp
+    columns to add once more as ``<name>_utc``, with their offsets applied.
 
     The typed row is emitted by one generator (``inline`` of a one-element
     array). Filters that downstream operators place on typed columns (such as
@@ -175,7 +177,9 @@ def normalise(bronze: DataFrame, entity: str, keep: list[str] | None = None) ->
     """
     _, fields, _ = ENTITY_SPECS[entity]
     carried = [F.col(c).alias(f"bronze_{c}") for c in (keep or [])]
-    typed = F.struct(*carried, *[field_column(f) for f in fields])
+    utc = [jf.text_to_utc_timestamp(jf.choose_text(F.col("_rec"), f.primary, f.fallback)).alias(f"{f.name}_utc")
+           for f in fields if f.name in (instants or [])]
+    typed = F.struct(*carried, *[field_column(f) for f in fields], *utc)
     return (bronze.where(F.col("entity") == F.lit(entity))
             .select(jf.parse_record(F.col("record_json"), record_paths(fields)).alias("_rec"), "record_json",
                     *(keep or []))

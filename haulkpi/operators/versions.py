@@ -62,16 +62,17 @@ def latest_record_versions(bronze: DataFrame) -> DataFrame:
             .select("entity", "record_id", "v.updated_at", "v.pulled_at", "v.record_json"))
 
 
-def latest_silver(bronze: DataFrame, entity: str) -> DataFrame:
+def latest_silver(bronze: DataFrame, entity: str, instants: list[str] | None = None) -> DataFrame:
     """Silver rows of ``entity`` restricted to the latest version of each record.
 
     The silver projection carries the bronze pulled time and JSON, and the
     winning row is chosen with one aggregate over the full silver row, so each
     record is parsed once; rows without an id each form their own group.
+    ``instants`` as in :func:`normalise`.
     """
     _, fields, id_col = ENTITY_SPECS[entity]
-    names = [f.name for f in fields]
-    rows = normalise(bronze, entity, keep=["pulled_at", "record_json"])
+    names = [f.name for f in fields] + [f.name + "_utc" for f in fields if f.name in (instants or [])]
+    rows = normalise(bronze, entity, keep=["pulled_at", "record_json"], instants=instants)
     order = F.struct(F.col("updated_at").alias("_u"), F.col("bronze_pulled_at").alias("_p"),
                      F.col("bronze_record_json").alias("_j"), *[F.col(n) for n in names])
     return (rows.groupBy(id_col, _version_group(F.col(id_col)).alias("_solo"))

@@ -30,7 +30,9 @@ from pyspark.sql import functions as F
 from haulkpi.plans.warehouse import Warehouse
 from haulkpi.settings import RunSettings
 from haulkpi.sources import pages as pg
-from haulkpi.sources.tables import BRONZE_SCHEMA, SYNC_STATE_SCHEMA
+from haulkpi.sources.api import Fetch, fetch_pages
+from haulkpi.sources.recorded import recorded_pages
+from haulkpi.sources.tables import API_PAGES_SCHEMA, BRONZE_SCHEMA, SYNC_STATE_SCHEMA
 
 
 class UnknownEntityError(ValueError):
@@ -118,19 +120,40 @@ def manifest_json(counts: DataFrame) -> DataFrame:
     return counts.agg(F.to_json(F.map_from_entries(entries)).alias("value"))
 
 
-def run_sync(wh: Warehouse, settings: RunSettings) -> SyncResult:
-    """Run one sync over the landed page files of ``wh``; see the module docstring."""
+def planned_windows(wh: Warehouse, settings: RunSettings) -> DataFrame:
+    """Windows that a sync with these settings has to fetch."""
+    return sync_windows(requested_entities(wh.table("entity_config"), settings.entities), wh.sync_state(),
+                        end_at=settings.resolved_sync_end(), start_at=settings.sync_start,
+                        window_days=settings.window_days)
+
+
+def sync_live(wh: Warehouse, settings: RunSettings, fetch: Fetch, page_size: int = 500) -> SyncResult:
+    """Fetch the planned windows from the API, keep the pages as files, and sync from those."""
+    settings = settings.replace(sync_end=settings.resolved_sync_end())  # one end for planning and landing
+    pages = fetch_pages(planned_windows(wh, settings), wh.table("entity_config"), fetch, page_size=page_size,
+                        max_pages=settings.max_pages)
+    return run_sync(wh, settings, wh.spark.read.schema(API_PAGES_SCHEMA).parquet(wh.store.append("api_pages", pages)))
+
+
+def sync_recorded(wh: Warehouse, settings: RunSettings) -> SyncResult:
+    """Sync from recorded API answers, from the earliest one on unless the settings name a start."""
+    answers = wh.table("api_responses")
+    if settings.sync_start is None:
+        settings = settings.replace(sync_start=answers.agg(F.min("updated_after")).first()[0])
+    return run_sync(wh, settings, recorded_pages(answers, wh.table("entity_config"), settings.max_pages))
+
+
+def run_sync(wh: Warehouse, settings: RunSettings, pages: DataFrame | None = None) -> SyncResult:
+    """Run one sync over ``pages`` (by default the landed page files of ``wh``); see the module docstring."""
     spark = wh.spark
     config = wh.table("entity_config")
     requested = requested_entities(config, settings.entities)
-    end_at = settings.resolved_sync_end()
     pulled_at = settings.resolved_pulled_at()
-    windows = sync_windows(requested, wh.sync_state(), end_at=end_at,
-                           start_at=settings.sync_start, window_days=settings.window_days)
+    windows = planned_windows(wh, settings)
     # Only pages of planned windows are parsed, once; validation and landing both read the parsed frame,
     # which is kept for the life of this job and released after the writes.
     bounds = ["entity", "window_start", "window_end"]
-    due = wh.pages().join(windows.select(*bounds), bounds, "left_semi")
+    due = (wh.pages() if pages is None else pages).join(windows.select(*bounds), bounds, "left_semi")
     parsed = pg.parse_pages(due, config).persist()
     fetches = pg.validate_parsed(parsed, settings.max_pages)
     status = _window_status(windows, fetches).persist()

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulkpi.operators import (alerts, billing, dashboard, dispatch, drift, hauler, plant, quality, silver,
+from haulkpi.operators import (alerts, billing, dashboard, dispatch, drift, hauler, journeys, plant, quality, silver,
                                versions)
 from haulkpi.plans import ingest
 from functools import partial
@@ -296,6 +296,27 @@ def ar_history(spark, folder, settings=None, first_date: dt.date | None = None,
     return read_gold_like(wh, "gold_ar_history", MART_COLUMNS["gold_billing_ar_daily"])
 
 
+def ar_movements_daily(spark, folder, settings=None):
+    """What moved open receivables between landing days: new invoices, rises and falls."""
+    bronze = _open(spark, folder, settings).bronze()
+    return billing.ar_movements_daily(silver.normalise(bronze, "invoices", keep=["pulled_at", "record_json"]))
+
+
+def load_lifecycle(spark, folder, settings=None):
+    """Every load from order to pay, with the stage it has reached."""
+    bronze = _open(spark, folder, settings).bronze()
+    return journeys.load_lifecycle(*(versions.latest_silver(bronze, entity) for entity in (
+        "tickets", "orders", "customers", "dispatch_events", "hauler_pay")))
+
+
+def truck_distance_daily(spark, folder, settings=None):
+    return journeys.truck_distance_daily(_open(spark, folder, settings).bronze())
+
+
+def yard_peak_occupancy(spark, folder, settings=None):
+    return journeys.yard_peak_occupancy(_open(spark, folder, settings).bronze())
+
+
 def read_gold_like(wh: Warehouse, table: str, columns: list[str]) -> DataFrame:
     return wh.store.read(table).select(*columns)
 
@@ -443,6 +464,17 @@ def backfill_sync(spark, folder, settings=None):
     return result.landed
 
 
+def sync_from_api(spark, folder, settings=None, strict: bool = False):
+    """Replay recorded API answers into bronze; returns what landed.
+
+    The first window that cannot be fetched in full ends the run. With ``strict`` it then fails, after landing.
+    """
+    result = ingest.sync_recorded(_open(spark, folder, settings, "sync"), _settings(settings))
+    if strict:
+        result.raise_if_failed()
+    return result.landed
+
+
 def advance_checkpoint(spark, folder, settings=None):
     result = ingest.run_sync(_open(spark, folder, settings, "sync"), _settings(settings))
     return result.state
@@ -473,6 +505,12 @@ def daily_refresh(spark, folder, settings=None):
     return run_daily_refresh(_open(spark, folder, settings, "daily-refresh"), _settings(settings))
 
 
+def consecutive_daily_runs(spark, folder, settings=None, runs: list[RunSettings] | None = None):
+    """Several daily refreshes on one warehouse (by default one), each going on where the last one stopped."""
+    from haulkpi.plans.refresh import run_consecutively
+    return run_consecutively(_open(spark, folder, settings, "daily-runs"), runs or [_settings(settings)])
+
+
 def incremental_mart_refresh(spark, folder, settings=None):
     from haulkpi.plans.refresh import refresh_after_sync
     return refresh_after_sync(_open(spark, folder, settings, "mart-refresh"), _settings(settings))

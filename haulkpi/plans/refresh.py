@@ -35,6 +35,29 @@ def run_daily_refresh(wh: Warehouse, settings: RunSettings) -> DataFrame:
     return rows
 
 
+def run_consecutively(wh: Warehouse, runs: list[RunSettings]) -> DataFrame:
+    """Daily refreshes one after the other on one warehouse, and how each left it.
+
+    One row per run (from 1) and configured entity: rows landed, checkpoint, rows in bronze, rows in the alert log.
+    """
+    entities = wh.table("entity_config").select("entity")
+    before = wh.bronze().groupBy("entity").agg(F.count("*").alias("before"))
+    for number, settings in enumerate(runs, 1):
+        run_daily_refresh(wh, settings)
+        logged = wh.store.read_appended("alert_events", ALERT_EVENTS_SCHEMA).agg(F.count("*").alias("alert_log_rows"))
+        held = wh.bronze().groupBy("entity").agg(F.count("*").alias("held"))
+        count = F.coalesce("held", F.lit(0))
+        report = (entities.join(held, "entity", "left").join(before, "entity", "left").join(wh.sync_state(), "entity", "left")
+                  .crossJoin(logged)  # a single row
+                  .select(F.lit(number).alias("run_no"), "entity",
+                          (count - F.coalesce("before", F.lit(0))).alias("rows_landed"), "last_synced_at",
+                          count.alias("bronze_rows"), "alert_log_rows"))
+        written = wh.spark.read.parquet(wh.store.append("run_reports", report))
+        before = written.select("entity", F.col("bronze_rows").alias("before"))
+        reports = written if number == 1 else reports.unionByName(written)
+    return reports
+
+
 def _affected_days(landed: DataFrame, settings: RunSettings) -> dict[str, DataFrame]:
     """Distinct service days each mart must recompute for the newly landed rows."""
     models = Models(landed, settings)

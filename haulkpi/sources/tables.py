@@ -60,6 +60,18 @@ SCHEMA_SNAPSHOTS_SCHEMA = StructType([
     StructField("snapshot_json", StringType()),
 ])
 
+API_RESPONSES_SCHEMA = StructType([
+    StructField("response_id", LongType()),
+    StructField("entity", StringType()),
+    StructField("updated_after", TimestampNTZType()),
+    StructField("updated_before", TimestampNTZType()),
+    StructField("after_cursor", StringType()),
+    StructField("page_size", IntegerType()),
+    StructField("try_no", IntegerType()),
+    StructField("http_status", IntegerType()),
+    StructField("payload", StringType()),
+])
+
 UNIT_FACTORS_SCHEMA = StructType([
     StructField("unit_code", StringType()),
     StructField("tons_per_unit", DoubleType()),
@@ -83,6 +95,7 @@ ALERT_EVENTS_SCHEMA = StructType([
 SCHEMAS = {
     "bronze_events": BRONZE_SCHEMA,
     "api_pages": API_PAGES_SCHEMA,
+    "api_responses": API_RESPONSES_SCHEMA,
     "sync_state": SYNC_STATE_SCHEMA,
     "entity_config": ENTITY_CONFIG_SCHEMA,
     "schema_snapshots": SCHEMA_SNAPSHOTS_SCHEMA,
