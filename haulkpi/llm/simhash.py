@@ -199,10 +199,17 @@ def near_duplicates(documents: DataFrame, document_id: str = "doc_id", text: str
 
 def one_per_group(documents: DataFrame, document_id: str = "doc_id", text: str = "text",
                   shingle: int = 3, most_bits: int = 2) -> DataFrame:
-    """The documents, all columns kept, without those that are near copies of one with a smaller id."""
-    groups = near_duplicates(documents, document_id, text, shingle, most_bits)
-    copies = groups.where(F.col(document_id) > F.col("component_id")).select(F.col(document_id).alias("copy_id"))
-    return documents.join(copies, documents[document_id] == copies["copy_id"], "left_anti")
+    """One document of every group of near copies, all columns kept: the one with the smallest id.
+
+    Rows are told apart by id and text, so of different texts under one id each is judged by itself. Of rows that
+    repeat both, one stays. A document without an id stays only where its group has none with one.
+    """
+    row = F.struct(documents[document_id].isNull(), documents[document_id], F.xxhash64(documents[text]))
+    groups = saved(near_duplicates(documents.select(row.alias("row"), text), "row", text, shingle, most_bits)
+                   .groupBy("row").agg(F.max(F.col("row") > F.col("component_id")).alias("copy"), F.count("*").alias("rows")))
+    single = documents.join(groups.where("copy OR rows > 1").select(F.col("row").alias("gone")), row == F.col("gone"), "left_anti")
+    repeated = documents.join(groups.where("NOT copy AND rows > 1").select(F.col("row").alias("kept")), row == F.col("kept"), "left_semi")
+    return single.union(repeated.dropDuplicates([document_id, text]))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

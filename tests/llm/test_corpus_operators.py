@@ -120,6 +120,14 @@ def test_simhash_groups_match_all_pairs(documents, texts, nothing, monkeypatch,
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_one_row_stays_of_repeated_rows_and_ids(spark):
+    long, other = " ".join(words(7, 300)), " ".join(words(8, 300))
+    rows = [(1, long), (1, long), (2, long), (2, other), (3, other), (None, other), (None, "alone here now"), (4, None), (5, "")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = simhash.one_per_group(frame)
+    assert Counter(map(tuple, got.collect())) == Counter([(1, long), (2, other), (None, "alone here now"), (4, None)])
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (None, 3), (100, 101)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
