@@ -129,9 +129,9 @@ def build_models(wh: Warehouse, settings: RunSettings) -> DataFrame:
     marts = Models(None, settings, silver_tables=written).gold()
     run_concurrently([functools.partial(wh.store.overwrite, table, frame.select(*MART_COLUMNS[table]),
                                         [GOLD_DATES[table]]) for table, frame in marts.items()])
+    opened = run_concurrently([functools.partial(wh.store.read, table) for table in GOLD_TABLES])
     counts = []
-    for table in list(written) + list(GOLD_TABLES):
-        frame = wh.store.read(table)
+    for table, frame in (written | dict(zip(GOLD_TABLES, opened))).items():
         counts.append(frame.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(table).alias("table_name"), "row_count"))
     result = counts[0]
