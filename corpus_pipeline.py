@@ -8,7 +8,7 @@ fails or loses executors starts from whole files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulkpi.llm.decontaminate import without_leaks
@@ -40,10 +40,25 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add ``shard``; an earlier column of that name is replaced. Rows with one id share a shard."""
+    """Add ``shard`` and ``position``, the place of a document in its shard, from 0 and without gaps.
+
+    Positions follow the order in which ``docs`` was written, which only its files still tell; so ``docs`` must be read
+    from Parquet files. Earlier columns of these names are replaced. Rows with one id share a shard.
+    """
     shards = balanced_shards(docs).groupBy(F.col("id").alias("_id")).agg(F.min("shard").alias("_shard"))
-    docs = docs.drop("shard")
-    return docs.join(shards, docs["doc_id"].eqNullSafe(F.col("_id"))).drop("_id").withColumnRenamed("_shard", "shard")
+    # Spark numbers the files of a sorted table in order: by task, then by file of the task.
+    file = F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("long")
+    piece = F.regexp_extract(F.col("_metadata.file_name"), r"-c(\d+)\.", 1).cast("long")
+    docs = docs.select("*", F.struct(file, piece).alias("_file"), F.col("_metadata.row_index").alias("_row")).drop("shard", "position")
+    docs = docs.join(shards, docs["doc_id"].eqNullSafe(F.col("_id"))).drop("_id")
+    # Rows are ranked within one file of one shard; the counts of the files before give the rest of the position.
+    counts = docs.groupBy(F.col("_shard").alias("_of"), F.col("_file").alias("_in")).agg(F.count("*").alias("_count"))
+    before = F.sum("_count").over(Window.partitionBy("_of").orderBy("_in")) - F.col("_count")
+    place = F.row_number().over(Window.partitionBy("_shard", "_file").orderBy("_row")) - 1
+    return (docs.withColumn("_place", place)
+            .join(counts.select("_of", "_in", before.alias("_before")), (F.col("_shard") == F.col("_of")) & (F.col("_file") == F.col("_in")))
+            .withColumns({"shard": F.col("_shard"), "position": F.col("_before") + F.col("_place")})
+            .drop("_shard", "_file", "_row", "_of", "_in", "_before", "_place"))
 
 
 STAGES = [
@@ -56,7 +71,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of ``folder``."""
+    """Apply all stages to the ``documents`` table of ``folder``; read each shard in the order of ``position``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     target = new_run_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
