@@ -4,18 +4,24 @@ Documents of a source are cut into blocks. A source with weight ``w`` may place
 its j-th block from slot ``(j - 1) / w`` on and must have placed it by slot
 ``j / w``; of the blocks released, the one with the earliest deadline goes next.
 At every slot each source is then less than one block away from its weight.
+Weights are taken as they are, in whole-number arithmetic, so nothing drifts
+however long the schedule is.
 
-Weights are whole shares of a round of slots, so the schedule repeats and only
-one round is ever worked out. The place of a document follows from its number
-within its source. When a source runs out, its slots close up and the others go
-on in proportion, so every document is placed.
+When a source runs out, its slots stay empty and the others go on in proportion.
+Once half of the weight has run out, the schedule starts afresh with the sources
+that are left, so every document is placed and few slots are empty.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
+from functools import partial
+from itertools import batched
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,68 +29,73 @@ from haulkpi.llm.numbering import numbered
 from haulkpi.llm.saving import saved
 
 BLOCK_ROWS = 16
-ROUND_SLOTS = 1000
 FLATTENING = 0.7  # default weight: share of rows to this power, which lifts small sources
+BATCH_BLOCKS = 1 << 14
 
 
-def shares(weights: list[float], slots: int) -> list[int]:
-    """Whole numbers near the weights, at least 1 each, that sum to ``slots`` or to the number of weights if larger."""
-    slots = max(slots, len(weights))
-    spare, total = slots - len(weights), sum(weights)
-    exact = [spare * weight / total for weight in weights]
-    whole = [int(x) for x in exact]
-    for k in sorted(range(len(weights)), key=lambda k: whole[k] - exact[k])[: spare - sum(whole)]:
-        whole[k] += 1
-    return [1 + x for x in whole]
-
-
-def round_schedule(counts: list[int]) -> list[tuple[int, int, int, int, int]]:
-    """One round, earliest deadline first: (source, block in the round, release, deadline, slot)."""
-    slots = sum(counts)
-    waiting = [(0, -(-slots // n), k, 0) for k, n in enumerate(counts)]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, int, int, int]] = []
-    placed = []
-    for slot in range(slots):
-        while waiting and waiting[0][0] <= slot:
-            release, deadline, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, source, block, release))
-        deadline, source, block, release = heapq.heappop(ready)
-        placed.append((source, block, release, deadline, slot))
-        if block + 1 < counts[source]:
-            following = block + 1
-            heapq.heappush(waiting, (following * slots // counts[source], -(-(following + 1) * slots // counts[source]),
-                                     source, following))
-    return placed
+def block_schedule(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[int, int, int, int, int]]:
+    """Every block in order: (source, block within the source, release, deadline, slot).
+
+    Sources of weight 0 come after all others, in equal parts.
+    """
+    exact = [Fraction(weight) for weight in weights]
+    if any(weight < 0 for weight in exact):
+        raise ValueError("a target weight is negative")
+    scale = lcm(*(weight.denominator for weight in exact))
+    whole = [int(weight * scale) for weight in exact]
+    placed = [0] * len(blocks)
+    start = 0
+    while left := [k for k, count in enumerate(blocks) if placed[k] < count]:
+        share = {k: whole[k] for k in left if whole[k]} or dict.fromkeys(left, 1)
+        total = open_weight = sum(share.values())
+        # A source that has run out still takes its slots, or the others would come too early.
+        waiting = [(0, -(-total // part), k, 0) for k, part in share.items()]
+        heapq.heapify(waiting)
+        ready: list[tuple[int, int, int, int]] = []
+        slot = 0
+        while 2 * open_weight > total:
+            while waiting and waiting[0][0] <= slot:
+                release, deadline, k, number = heapq.heappop(waiting)
+                heapq.heappush(ready, (deadline, k, number, release))
+            deadline, k, number, release = heapq.heappop(ready)
+            if placed[k] < blocks[k]:
+                yield k, placed[k], start + release, start + deadline, start + slot
+                placed[k] += 1
+                if placed[k] == blocks[k]:
+                    open_weight -= share[k]
+            number += 1
+            heapq.heappush(waiting, (number * total // share[k], -(-(number + 1) * total // share[k]), k, number))
+            slot += 1
+        start += slot
+
+
+def _planned(batches: Iterator[pa.RecordBatch], sources: list[str | None], weights: list[float],
+             blocks: list[int]) -> Iterator[pa.RecordBatch]:
+    for _ in batches:
+        for part in batched(block_schedule(weights, blocks), BATCH_BLOCKS):
+            of, *numbers = zip(*part)
+            yield pa.RecordBatch.from_arrays([pa.array([sources[k] for k in of], pa.string()), *(pa.array(x, pa.int64()) for x in numbers)],
+                                             ["of", "at", "release", "deadline", "slot"])
 
 
 def schedule(documents: DataFrame, weights: Mapping[str | None, float] | None = None, document_id: str = "doc_id",
              source: str = "source", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One row per document: its id, source, ``block`` within the source, ``release``, ``deadline`` and ``slot``.
 
-    Slots count over all rounds. ``weights`` maps sources to target weights; a source without one weighs as much as
-    its share of rows to the power 0.7. A null source is a source; repeated ids are rows of their own. One row per
-    source reaches the driver, the documents never do.
+    ``weights`` maps sources to target weights; a source without one weighs as much as its share of rows to the power
+    0.7. A null source is a source; repeated ids are rows of their own. One row per source reaches the driver, the
+    documents never do. Each slot depends on the one before, so one task works out the order of the blocks, from the
+    row counts alone and without holding it.
     """
     rows = documents.select(F.col(document_id).alias("id"), F.col(source).cast("string").alias("source"))
     sizes = rows.groupBy("source").count().orderBy("source").collect()
     total = sum(row["count"] for row in sizes)
     target = [(weights or {}).get(row.source, (row["count"] / total) ** FLATTENING) for row in sizes]
-    counts = shares(target, ROUND_SLOTS) if sizes else []
-    slots = sum(counts)
-    plan = rows.sparkSession.createDataFrame(
-        [(sizes[k].source, block, counts[k], release, deadline, slot) for k, block, release, deadline, slot in round_schedule(counts)],
-        "of string, at long, share long, release long, deadline long, slot long")
-    share = plan.select("of", "share").distinct()
-    block = F.floor(F.col("number") / block_rows)
-    placed = (numbered(rows, "source", ["id"], "number")
-              .join(share, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-              .select("id", "source", "number", block.alias("block"), F.floor(block / F.col("share")).alias("round"),
-                      (block % F.col("share")).alias("in_round"))
-              .join(plan.drop("share"), F.col("source").eqNullSafe(F.col("of")) & (F.col("in_round") == F.col("at"))))
-    shift = F.col("round") * slots
-    return placed.select(F.col("id").alias(document_id), F.col("source").alias(source), "block",
-                         *((F.col(name) + shift).alias(name) for name in ("release", "deadline", "slot")))
+    plan = partial(_planned, sources=[row.source for row in sizes], weights=target, blocks=[-(-row["count"] // block_rows) for row in sizes])
+    plan = rows.sparkSession.range(0, 1, 1, 1).mapInArrow(plan, "of string, at long, release long, deadline long, slot long")
+    placed = numbered(rows, "source", ["id"], "number").withColumn("block", F.floor(F.col("number") / block_rows))
+    return (placed.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")))
+            .select(F.col("id").alias(document_id), F.col("source").alias(source), "block", "release", "deadline", "slot"))
 
 
 def mixed(documents: DataFrame, weights: Mapping[str | None, float] | None = None, document_id: str = "doc_id",

@@ -7,6 +7,8 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -171,14 +173,30 @@ def test_a_group_of_a_third_of_all_rows_is_spread_evenly(spark):
     assert len(sizes) == 11 and sum(sizes) == 3000 and max(sizes) - min(sizes) <= 1
 
 
-def test_every_block_is_placed_between_release_and_deadline(spark, documents, texts, nothing):
-    counts = mixing.shares([5, 3, 1, 1e-9], 50)
-    assert sum(counts) == 50 and min(counts) == 1
+@pytest.mark.parametrize("weights", [[0.9, 0.1], [5, 3, 1, 1e-9], [1 / 3, 0.25, 0.41, 0.007], [1 + k % 7 for k in range(1500)]])
+def test_no_source_is_ever_a_block_away_from_its_target(weights):
+    total, count = sum(map(Fraction, weights)), 30000
     done = Counter()
-    for source, _, release, deadline, slot in mixing.round_schedule(counts):
-        assert release <= slot < deadline
+    for source, block, release, deadline, slot in islice(mixing.block_schedule(weights, [10**9] * len(weights)), count):
+        assert release <= slot < deadline and block == done[source]
         done[source] += 1
-        assert all(abs(done[k] - (slot + 1) * n / 50) < 1 for k, n in enumerate(counts))
+        if len(weights) < 9 or slot % 1000 == 999:
+            assert all(abs(done[k] - (slot + 1) * Fraction(weight) / total) < 1 for k, weight in enumerate(weights))
+    assert sum(done.values()) == slot + 1 == count
+
+
+def test_every_block_is_placed_once_when_sources_run_out():
+    blocks = [3, 400, 0, 50, 7, 1]
+    order = list(mixing.block_schedule([0.9, 0.05, 0.5, 0.05, 0, 1e-12], blocks))
+    assert sorted(x[:2] for x in order) == [(k, block) for k, count in enumerate(blocks) for block in range(count)]
+    assert all(release <= slot < deadline for _, _, release, deadline, slot in order)
+    slots = [x[4] for x in order]
+    assert slots == sorted(set(slots)) and slots[-1] < 3 * sum(blocks) and {x[0] for x in order[-7:]} == {4}
+    with pytest.raises(ValueError, match="negative"):
+        next(mixing.block_schedule([1, -1], [1, 1]))
+
+
+def test_every_document_has_a_slot_of_its_source(spark, documents, texts, nothing):
     got = mixing.schedule(documents, {"big": 0.5}, block_rows=4).collect()
     assert sorted(r.doc_id for r in got) == list(range(len(texts)))
     assert all(len({r.source for r in got if r.slot == slot}) == 1 for slot in {r.slot for r in got})
