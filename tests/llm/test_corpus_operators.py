@@ -243,6 +243,21 @@ def test_notices_are_found_with_coverage_and_span(spark, nothing):
     assert licenses.find_notices(nothing).count() == 0
 
 
+def test_notices_are_whole_and_told_apart(spark):
+    apart = {"Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY 3.0": "CC-BY-3.0",
+             "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0", "Licensed under CC BY-XY 9.9.": None,
+             "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0"}
+    whole = [(name, text) for name, known in licenses.TEMPLATES.items() for text in ([known] if isinstance(known, str) else known)]
+    opening = [(None, " ".join(text.split()[: len(text.split()) // 2])) for name, text in whole if len(text) > 500 and name != "Apache-2.0 header"]
+    cases = [(name, text) for text, name in apart.items()] + whole + opening
+    frame = spark.createDataFrame([(k, f"Before it. {text} Behind.") for k, (_, text) in enumerate(cases)], "doc_id long, text string")
+    got = defaultdict(list)
+    for r in licenses.find_notices(frame).collect():
+        got[r.doc_id].append((r.license, r.start, r.stop))
+    for k, (name, text) in enumerate(cases):
+        assert got[k] == ([(name, 11, 11 + len(text.rstrip("./>")))] if name else []), text
+
+
 def test_longest_written_rule_decides(spark):
     urls = ["https://A.Example.COM/en/1?x#y", "http://www.example.com/en/", "http://example.com/fr", "http://x.net/es/1", "http://x.net",
             "http://badexample.com/en/", "nothing", None, "http://y.org/en/", "http://a.com?u=http://b.net/es/"]
