@@ -1,7 +1,8 @@
 """Extract the main text of web pages by scoring their element trees.
 
-Elements that never hold an article (menus, forms, adverts and the like, by tag
-or by class name) go first. Every paragraph left gives points for its length and
+Elements that never hold an article (menus, forms, adverts and the like) go
+first: by tag, or by a class name or id that says nothing else, if they are short
+or full of links as well. Every paragraph left gives points for its length and
 its commas to the elements around it, fewer with each level. An element's score
 is discounted by the share of its text that is links. The best one is the
 article's container; siblings that read like text are kept with it. Where a page
@@ -31,35 +32,45 @@ ARTICLES = frozenset(("article", "main"))
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"},
         "option": {"option"}}  # open elements that a start tag closes
 HOLDERS = frozenset("ul ol dl table".split())  # no element is closed from inside these
-# Parts of class names and ids that mark what surrounds an article.
+# Class names and ids made of these words alone mark what surrounds an article.
 SURROUNDINGS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent
     cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices pager pagination
     popup promo promotion related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar
     widget widgets""".split())
+# Words of such names that only say where or how an element stands.
+LAYOUT = frozenset("""area bar block bottom box container group header holder inner item items left list main outer page panel
+    primary right secondary section site top wrap wrapper""".split())
+COMMENTS = frozenset("comment comments disqus replies reply respond".split())  # surroundings of any length
+SHORT = 500  # characters of text below which a name is enough to drop an element
+LINKED = 0.25  # share of link text from which an element does not read like an article
 ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "dropped", "score", "size", "linked", "commas")
+    __slots__ = ("tag", "parent", "parts", "dropped", "named", "score", "size", "linked", "commas")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
-        self.tag, self.parent, self.parts, self.dropped = tag, parent, [], dropped
+    def __init__(self, tag: str, parent: Element | None, dropped: bool = False, named: bool = False):
+        self.tag, self.parent, self.parts, self.dropped, self.named = tag, parent, [], dropped, named
         self.score, self.size, self.linked, self.commas = 0.0, 0, 0, 0
 
 
-def _surrounds(tag: str, attributes: list[tuple[str, str | None]], inside: bool) -> bool:
-    """Whether an element by its tag or names belongs to a page and not to its article."""
+def _surrounds(tag: str, attributes: list[tuple[str, str | None]], inside: bool) -> tuple[bool, bool]:
+    """Whether an element surely belongs to a page and not to its article, and whether its names say so."""
     if tag in DROPPED or tag == "header" and not inside:
-        return True
+        return True, False
     if tag in ("html", "body") or tag in ARTICLES and not inside:
-        return False
+        return False, False
+    named = False
     for name, value in attributes:
-        if name in ("class", "id") and value:
-            if not SURROUNDINGS.isdisjoint(re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", value).lower())):
-                return True
+        if name in ("class", "id") and value and tag not in HEADINGS:
+            for one in value.split():
+                words = set(re.findall(r"[^\W\d_]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", one).lower())) - LAYOUT
+                if words and words <= COMMENTS:
+                    return True, False
+                named = named or bool(words) and words <= SURROUNDINGS
         elif name == "role" and value and value.lower() in ROLES or name == "hidden":
-            return True
-    return False
+            return True, False
+    return False, named
 
 
 class Tree(HTMLParser):
@@ -88,7 +99,8 @@ class Tree(HTMLParser):
         inside, one = False, self.at
         while one is not None and not inside:
             inside, one = one.tag in ARTICLES, one.parent
-        element = Element(tag, self.at, self.at.dropped or _surrounds(tag, attributes, inside))
+        dropped, named = _surrounds(tag, attributes, inside)
+        element = Element(tag, self.at, self.at.dropped or dropped, named)
         self.at.parts.append(element)
         if tag not in VOID:
             self.at = element
@@ -154,6 +166,8 @@ def main_text(page: str | None) -> str:
                 one.linked += part.linked
         if one.tag == "a":
             one.linked = one.size
+        one.dropped = one.named and (one.size < SHORT or _density(one) >= LINKED)
+    order = _walk(root)
     for one in order:
         own = one.tag in PARAGRAPHS or one.tag not in HEADINGS and any(isinstance(x, str) and x.strip() for x in one.parts)
         if own and one.tag in BLOCKS and one.size:

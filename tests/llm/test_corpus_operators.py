@@ -293,3 +293,11 @@ def test_main_text_keeps_the_article_alone(spark):
             (7, "u", "<div>" * 3000 + "deep" + "</b></p>")]
     got = {r.page_id: (r.text, r.n_chars) for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {1: (wanted, len(wanted)), 2: ("", 0), 3: ("", 0), 4: ("", 0), 5: ("plain < text", 12), 6: ("Head Body.", 10), 7: ("deep", 4)}
+
+
+def test_names_alone_do_not_drop_parts_of_an_article():
+    body = "<p>" + "Plain words, and more of them. " * 30 + "</p>"
+    page = f"""<article><section id="related-work"><p>Earlier work.</p></section><h2 id="menu">Options</h2><div class="content no-sidebar">
+        <p>Inner text.</p></div><div class="notice">{body}</div><div class="share-social">Share!</div><div class="menu">{"<a href=/>Link text</a> " * 90}</div>
+        <div class="comment-list">{body}</div></article>"""
+    assert main_text.main_text(page) == "Earlier work. Options Inner text. " + " ".join(["Plain words, and more of them."] * 30)
