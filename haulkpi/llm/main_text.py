@@ -42,6 +42,7 @@ LAYOUT = frozenset("""area bar block bottom box container group header holder in
     primary right secondary section site top wrap wrapper""".split())
 COMMENTS = frozenset("comment comments disqus replies reply respond".split())  # surroundings of any length
 SHORT = 500  # characters of text below which a name is enough to drop an element
+SENTENCE = 80  # characters of text that make a block read like prose without a full stop
 LINKED = 0.25  # share of link text from which an element does not read like an article
 ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
 
@@ -144,6 +145,15 @@ def _density(one: Element) -> float:
     return one.linked / one.size if one.size else 0.0
 
 
+def _reads(one: Element) -> bool:
+    """Whether an element beside the article's container reads like a part of the article, however long that is."""
+    if one.tag in HEADINGS:
+        return True
+    if one.tag not in BLOCKS or _density(one) >= LINKED:
+        return False
+    return one.tag in PARAGRAPHS | HOLDERS or one.size >= SENTENCE or not one.linked and bool(re.search(r"[.!?…。！？]", _text(one)))
+
+
 def _within(one: Element | None, outer: Element) -> bool:
     while one is not None and one is not outer:
         one = one.parent
@@ -188,8 +198,7 @@ def main_text(page: str | None) -> str:
     for one in best.parent.parts:
         if isinstance(one, str) or one.dropped:
             continue
-        reads = one.tag in HEADINGS or one.tag in PARAGRAPHS and _density(one) < 0.25
-        if one is best or reads or one.score * (1 - _density(one)) >= least > 0:
+        if one is best or _reads(one) or one.score * (1 - _density(one)) >= least > 0:
             kept.append(_text(one))
     return " ".join(filter(None, kept))
 

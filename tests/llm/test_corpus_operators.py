@@ -301,3 +301,11 @@ def test_names_alone_do_not_drop_parts_of_an_article():
         <p>Inner text.</p></div><div class="notice">{body}</div><div class="share-social">Share!</div><div class="menu">{"<a href=/>Link text</a> " * 90}</div>
         <div class="comment-list">{body}</div></article>"""
     assert main_text.main_text(page) == "Earlier work. Options Inner text. " + " ".join(["Plain words, and more of them."] * 30)
+
+
+def test_a_long_section_does_not_hide_short_ones():
+    def section(count):
+        return "<section>" + "<p>Words of a paragraph, in a row.</p>" * count + "</section>"
+    links = "<section>" + "<p><a href=/>Another page, with a long title.</a></p>" * 9 + "</section>"
+    page = f"<div>{section(3)}{section(50)}{links}<table><tr><td>1<td>2</table><div>Short end.</div></div>"
+    assert main_text.main_text(page) == "Words of a paragraph, in a row. " * 53 + "1 2 Short end."
