@@ -3,8 +3,8 @@
 A written rule names a host and the start of a path, and holds for all
 subdomains; the longest one that fits decides. Where none fits, association
 rules do: frequent combinations of host and path parts that nearly always were
-blocked among the addresses already judged. A mined rule must name a part of a
-host that is rare enough to identify a site, and a part of the path. So it
+blocked among the addresses already judged. A mined rule must name a site, which
+is the part of the host before its public ending, and a part of the path. So it
 carries a verdict over to the same section of a site's mirrors, and never
 condemns a language, a top-level domain or all of a site.
 """
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 SUPPORT = 0.001
 CONFIDENCE = 0.9
-SITE_SHARE = 0.1  # largest share of judged addresses that a site's name may have
 BLOCKED = "blocked"
+# The part before the top-level domain, or before an ending such as co.uk; none in a numeric address.
+SITE = r"([^.@:]+)\.(?:(?:ac|co|com|edu|go|gov|ne|net|or|org)\.(?=[a-z]{2}\.?(?::|$)))?[^.:]*[^.:0-9][^.:]*\.?(?::[0-9]*)?$"
 
 # Host and start of path, without the scheme; the longest that fits decides.
 RULES = (
@@ -52,25 +53,23 @@ def _written(rules: Sequence[tuple[str, str]]):
 
 
 def _tokens():
-    """Parts of host and path that a rule may name; numbers say nothing about a site."""
+    """The site, and parts of host and path that a rule may name; other numbers say nothing about a site."""
     def parts(column: str, split: str, prefix: str):
         named = F.filter(F.split(column, split), lambda x: x.rlike("[^0-9]"))
         return F.transform(named, lambda x: F.concat(F.lit(prefix), x))
-    return F.array_distinct(F.concat(parts("host", r"\.", "host:"), parts("path", r"[/.]", "path:")))
+    name = F.regexp_extract("host", SITE, 1)
+    site = F.when(name != "", F.array(F.concat(F.lit("site:"), name))).otherwise(F.array().cast("array<string>"))
+    return F.array_distinct(F.concat(site, parts("host", r"\.", "host:"), parts("path", r"[/.]", "path:")))
 
 
 def mined_rules(judged: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
-    """Combinations of ``tokens`` that were ``blocked``: ``antecedent``, ``confidence``, and ``site``, its rarest token."""
-    total = max(1, judged.count())
+    """Combinations of ``tokens`` that were ``blocked``: ``antecedent``, ``confidence``, and ``site``, the site it names."""
     items = judged.select(F.when(F.col("blocked"), F.array_append("tokens", BLOCKED)).otherwise(F.col("tokens")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)
-    often = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    rules = model.associationRules.where(F.col("consequent")[0] == BLOCKED).select("antecedent", "confidence")
-    return (rules.withColumn("token", F.explode("antecedent")).join(often, "token")
-            .groupBy("antecedent", "confidence").agg(F.min(F.struct("freq", "token")).alias("rarest"))
-            .where(F.col("rarest.token").startswith("host:") & (F.col("rarest.freq") <= SITE_SHARE * total)
-                   & F.exists("antecedent", lambda token: token.startswith("path:")))
-            .select("antecedent", "confidence", F.col("rarest.token").alias("site")))
+    site = F.filter("antecedent", lambda token: token.startswith("site:"))
+    return (model.associationRules.where(F.col("consequent")[0] == BLOCKED)
+            .where((F.size(site) > 0) & F.exists("antecedent", lambda token: token.startswith("path:")))
+            .select("antecedent", "confidence", site[0].alias("site")))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, page_id: str = "page_id", url: str = "url",
@@ -84,11 +83,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, page_
     ruled = parted.withColumns({"decided": _written(rules), "tokens": _tokens()})
     judged = ruled.where("decided IS NOT NULL").select("tokens", (F.col("decided.verdict") == "block").alias("blocked"))
     mined = mined_rules(judged, support, confidence)
-    # The rarest token of each rule is its key: an address meets only rules whose site it names.
+    # An address meets only the rules of its site. Their number is bounded by the support, not by the addresses.
+    known = mined.groupBy("site").agg(F.collect_list("antecedent").alias("antecedents"))
     open_tokens = ruled.where("decided IS NULL").select("tokens").distinct()
-    blocked = (open_tokens.withColumn("site", F.explode("tokens")).join(mined, "site")
-               .where(F.size(F.array_except("antecedent", "tokens")) == 0)
-               .select("tokens").distinct().withColumn("mined", F.lit("block")))
+    blocked = (open_tokens.join(F.broadcast(known), F.get("tokens", F.lit(0)) == F.col("site"))
+               .where(F.exists("antecedents", lambda rule: F.size(F.array_except(rule, F.col("tokens"))) == 0))
+               .select("tokens", F.lit("block").alias("mined")))
     verdict = F.coalesce("decided.verdict", "mined", F.lit("allow"))
     return (ruled.join(blocked, "tokens", "left")
             .select(F.col("id").alias(page_id), "host", "path", F.col("decided.rule").alias("rule"), verdict.alias("verdict")))

@@ -279,6 +279,14 @@ def test_a_blocked_section_stays_blocked_on_a_mirror(spark):
     assert [got[k] for k in (400, 401, 402)] == ["block", "allow", "allow"]
 
 
+def test_a_section_of_a_very_common_site_stays_blocked_on_a_mirror(spark):
+    urls = [f"http://www.big.com/{'shop' if k % 4 == 0 else 'news'}/{k}" for k in range(300)] + [f"http://site{k}.com/news/" for k in range(100)]
+    urls += ["http://m.big.co.uk:80/shop/9", "http://big.org/news/9", "http://www.other.org/shop/9", "http://big.other.org/shop/9", "http://10.0.0.1/shop/"]
+    frame = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(frame, (("com/", "allow"), ("big.com/shop/", "block"))).collect()}
+    assert [got[k] for k in range(400, 405)] == ["block", "allow", "allow", "allow", "allow"]
+
+
 # A page made up for the test.
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a href=/>Home</a></nav>
 <div class="cookie-notice">We use cookies.</div><div id=content><h1>A&amp;B</h1><p>First, long  enough,
