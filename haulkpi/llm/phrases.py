@@ -7,9 +7,10 @@ the counts of all shorter phrases, down to single words and the number of words
 of a language, so no other n-grams are ever produced.
 
 Most windows of a large corpus are unique, while a frequent phrase has only
-frequent pairs of neighbours. A first pass therefore counts neighbours in a table
-of hashed counters, and windows end before a pair whose counter stayed too low.
-Counters only ever count too much, so no frequent phrase is cut.
+frequent words and pairs of neighbours. A first pass therefore counts these in a table
+of hashed counters. Windows end before a word or pair whose counter stayed too low, and
+a rare word itself is left blank. Counters only ever count too much, so no frequent
+phrase is cut.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from haulkpi.llm.arrays import ASCII_LOWER, text_slices, window_hashes, word_bou
 from haulkpi.llm.saving import saved
 
 LONGEST = 5
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 PIECE = 1 << 16  # counters in one row between tasks
 BYTES_PER_COUNTER = 64  # of text; about ten words share a counter
 COUNTER_BITS = (16, 27)  # least and most; at most 16 MB of flags go to the tasks
@@ -55,12 +56,13 @@ def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nd
 
 
 def _pair_counters(batches: Iterator[pa.RecordBatch], counters: int, least: int) -> Iterator[pa.RecordBatch]:
-    """Counters of neighbouring words in this task, none above ``least``, in pieces."""
+    """Counters of words and neighbouring words in this task, none above ``least``, in pieces."""
     total = np.zeros(counters, np.min_scalar_type(2 * least))
     for batch in batches:
         for _, data, starts, ends, _, follows in _words(batch.column(0)):
-            pairs = window_hashes(word_hashes(data, starts, ends), 2)[follows[:-1]] & np.uint64(counters - 1)
-            at, count = np.unique(pairs, return_counts=True)
+            words = word_hashes(data, starts, ends)
+            both = np.concatenate((words, window_hashes(words, 2)[follows[:-1]])) & np.uint64(counters - 1)
+            at, count = np.unique(both, return_counts=True)
             total[at] += np.minimum(count, least).astype(total.dtype)
             np.minimum(total, least, out=total)
     for k in range(0, counters, PIECE):
@@ -80,7 +82,7 @@ def _frequent(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Reco
 
 
 def _pair_flags(texts: DataFrame, least: int) -> np.ndarray:
-    """Packed flags of the counters that frequent pairs can have; their size is bounded by ``COUNTER_BITS``."""
+    """Packed flags of the counters that frequent words and pairs can have; their size is bounded by ``COUNTER_BITS``."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     counters = 1 << int(np.clip(np.ceil(np.log2(size / BYTES_PER_COUNTER + 1)), *COUNTER_BITS))
     pieces = texts.select("text").mapInArrow(partial(_pair_counters, counters=counters, least=least), "piece int, counts binary")
@@ -94,19 +96,25 @@ def _pair_flags(texts: DataFrame, least: int) -> np.ndarray:
 def _windows(batches: Iterator[pa.RecordBatch], flags: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Distinct windows of each slice with their counts; empty text stands for no word."""
     columns = [f"w{k}" for k in range(1, LONGEST + 1)]
+
+    def flagged(hashes: np.ndarray) -> np.ndarray:
+        at = hashes & np.uint64(8 * len(flags) - 1)
+        return (flags[at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8) & 128) > 0
+
     for batch in batches:
         languages = batch.column(1).dictionary_encode()
         codes = languages.indices.to_numpy()
         for row, data, starts, ends, first, follows in _words(batch.column(0)):
             if not len(starts):
                 continue
-            pairs = window_hashes(word_hashes(data, starts, ends), 2) & np.uint64(8 * len(flags) - 1)
-            follows[:-1] &= (flags[pairs >> np.uint64(3)] << (pairs & np.uint64(7)).astype(np.uint8) & 128) > 0
+            hashes = word_hashes(data, starts, ends)
+            common = flagged(hashes)
+            follows[:-1] &= flagged(window_hashes(hashes, 2)) & common[:-1] & common[1:]
             ends_at = np.append(0, np.cumsum(ends - starts))
             joined = data[WORD_BYTES[data]]
             words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends_at), pa.py_buffer(joined)).dictionary_encode()
             ids = words.indices.to_numpy()
-            leads, going = [ids], np.ones(len(ids), bool)
+            leads, going = [np.where(common, ids, -1)], np.ones(len(ids), bool)
             for k in range(1, LONGEST):
                 going = going & np.append(follows[k - 1 :], np.zeros(k - 1, bool))
                 leads.append(np.where(going, np.append(ids[k:], np.full(k, -1, np.int32)), -1))
