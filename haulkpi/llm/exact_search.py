@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 256
 PACK_ROWS = 8192  # vectors that travel together
 LANE_ROWS = 1024  # queries answered together
-LARGEST = 2**26  # of a scaled component, so that every score fits 64 bits
 EXACT = 2**53  # whole numbers below this are exact in double precision
+WIDE = 2**62  # and below this in 64 bits
 
 
 def _pack(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
@@ -46,26 +46,36 @@ def _pack(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBat
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
     """Vectors as rows; shorter ones end in zeros."""
     vectors = column.to_pylist()
-    out = np.zeros((len(vectors), width))
+    out = np.zeros((len(vectors), width), np.int64)
     for row, vector in enumerate(vectors):
         out[row, : len(vector)] = vector
     return out
 
 
 def top_scores(queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple[int, list[tuple]]]:
-    """For each query row, its ``k`` best (score, id), ties to the smaller id."""
-    order = np.lexsort((ids, np.argmax(np.abs(vectors), axis=1) if vectors.shape[1] else ids))
+    """For each query row, its ``k`` best (score, id), ties to the smaller id.
+
+    Products are taken in the narrowest numbers that hold them exactly. One that does not fit 64 bits is an error.
+    """
+    peak = float(np.abs(queries.astype(float)).max(initial=0)) * float(np.abs(vectors.astype(float)).max(initial=0)) * max(1, queries.shape[1])
+    kind = float if peak < EXACT else np.int64 if peak < WIDE else object
+    queries, vectors = queries.astype(kind), vectors.astype(kind)
+    order = np.lexsort((ids, np.argmax(np.abs(vectors.astype(float)), axis=1) if vectors.shape[1] else ids))
     ids, vectors = ids[order], vectors[order]
     blocks = [slice(a, a + BLOCK_ROWS) for a in range(0, len(ids), BLOCK_ROWS)]
     high = np.array([vectors[b].max(axis=0) for b in blocks])
     low = np.array([vectors[b].min(axis=0) for b in blocks])
     bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
+    if kind is object:
+        bounds = bounds.astype(float) * (1 + np.sign(bounds.astype(float)) * 1e-12)  # never below the true bound
     for row, query in enumerate(queries):
         best: list[tuple] = []
         for b in np.argsort(-bounds[row], kind="stable"):
             if len(best) == k and bounds[row, b] < best[-1][0]:
                 break
             scores, own = vectors[blocks[b]] @ query, ids[blocks[b]]
+            if kind is object:
+                scores = scores.astype(np.int64)
             if len(best) == k:
                 near = np.flatnonzero(scores >= best[-1][0])
                 scores, own = scores[near], own[near]
@@ -82,8 +92,6 @@ def _answer(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
             asked, at, ids, vectors = (batch.column(c)[row].values for c in range(4))
             width = max((len(x) for x in (*at, *vectors)), default=0)
             queries, held = _matrix(at, width), _matrix(vectors, width)
-            if np.abs(queries).max(initial=0) * np.abs(held).max(initial=0) * width >= EXACT:
-                queries, held = queries.astype(np.int64), held.astype(np.int64)
             rows = [(q, rank, one, score) for q, best in top_scores(queries, ids.to_numpy(), held, k)
                     for rank, (score, one) in enumerate(best)]
             number, _, found, score = zip(*rows) if rows else ((), (), (), ())
@@ -97,13 +105,15 @@ def nearest(vectors: DataFrame, is_query, vector_id: str = "vec_id", vector: str
     """``query_id``, ``rank`` (from 1), ``vec_id``, ``score`` of the ``k`` best other rows for each query row.
 
     Components become ``floor(scale * x)``. Ties go to the smaller id. Null vectors and vectors with null or
-    non-finite components, or with any of 2**26 or more after scaling, take no part; shorter vectors count as ending in zeros. Rows with a repeated id are rows of
+    non-finite components take no part; shorter vectors count as ending in zeros. Rows with a repeated id are rows of
     their own: each query row gets its own answer and meets all rows but itself. An empty table gives an empty result.
+    Scores are exact; a product of two vectors, or of one with itself, that does not fit 64 bits is an error.
     """
-    usable = F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x * scale) < LARGEST))
+    usable = F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    too_large = F.raise_error(F.lit("a vector component is too large for exact scores")).cast("long")
     source = (vectors.select(F.col(vector_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
               .where(usable & F.col("id").isNotNull())
-              .select("id", F.transform("vector", lambda x: F.floor(x * scale)).alias("vector")))
+              .select("id", F.transform("vector", lambda x: F.when(F.abs(x * scale) < 2.0**63, F.floor(x * scale)).otherwise(too_large)).alias("vector")))
     asked = source.where(is_query(F.col("id"))).groupBy("id", "vector").agg(F.count("*").alias("rows"))
     lanes = asked.count() // LANE_ROWS + 1
     shares = source.count() // (4 * PACK_ROWS) + 1  # of the vectors; each lane meets every share in a task of its own

@@ -1,9 +1,9 @@
 """Extract the main text of web pages by scoring their element trees.
 
-Elements that never hold an article (menus, forms, adverts and the like) go
-first: by tag, or by a class name or id that says nothing else, if they are short
-or full of links as well. Every paragraph left gives points for its length and
-its commas to the elements around it, fewer with each level. An element's score
+Elements that never hold an article (menus, forms, notices, adverts and the like) go
+first, however long: by tag, or by a class name or id that says nothing else, unless
+they stand around an article or its title. Every paragraph left gives points for its length and
+its commas to the elements around it, fewer with each level, up to 30. An element's score
 is discounted by the share of its text that is links. The best one is the
 article's container; siblings that read like text are kept with it. Where a page
 has one article element, or one surrounds the container, all of that is the
@@ -13,6 +13,7 @@ article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -31,7 +32,9 @@ DROPPED = frozenset("""aside button canvas dialog embed footer form head iframe
 ARTICLES = frozenset(("article", "main"))
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"},
         "option": {"option"}}  # open elements that a start tag closes
+CLOSED = frozenset("p li dt dd td th tr option".split())
 HOLDERS = frozenset("ul ol dl table".split())  # no element is closed from inside these
+PARAGRAPH_ENDS = frozenset("td th button object".split())  # and no paragraph from inside these
 # Class names and ids made of these words alone mark what surrounds an article.
 SURROUNDINGS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent
     cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices pager pagination
@@ -40,19 +43,30 @@ SURROUNDINGS = frozenset("""ad ads advert adverts advertisement advertising bann
 # Words of such names that only say where or how an element stands.
 LAYOUT = frozenset("""area bar block bottom box container group header holder inner item items left list main outer page panel
     primary right secondary section site top wrap wrapper""".split())
-COMMENTS = frozenset("comment comments disqus replies reply respond".split())  # surroundings of any length
-SHORT = 500  # characters of text below which a name is enough to drop an element
+COMMENTS = frozenset("comment comments disqus replies reply respond".split())  # never around an article
+LEVELS = 30
 SENTENCE = 80  # characters of text that make a block read like prose without a full stop
 LINKED = 0.25  # share of link text from which an element does not read like an article
 ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "dropped", "named", "score", "size", "linked", "commas")
+    """``article`` is the outermost article around an element; ``open`` holds the outermost elements that a new tag inside may close."""
+
+    __slots__ = ("tag", "parent", "parts", "dropped", "named", "score", "size", "linked", "commas", "depth", "article", "open")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool = False, named: bool = False):
         self.tag, self.parent, self.parts, self.dropped, self.named = tag, parent, [], dropped, named
         self.score, self.size, self.linked, self.commas = 0.0, 0, 0, 0
+        self.depth = parent.depth + 1 if parent else 0
+        self.article = parent.article or (parent if parent.tag in ARTICLES else None) if parent else None
+        self.open: dict[str, Element] = parent.open if parent else {}
+        if tag in HOLDERS:
+            self.open = {}
+        elif tag in CLOSED and tag not in self.open:
+            self.open = {**self.open, tag: self}
+        if tag in PARAGRAPH_ENDS and "p" in self.open:
+            self.open = {name: one for name, one in self.open.items() if name != "p"}
 
 
 def _surrounds(tag: str, attributes: list[tuple[str, str | None]], inside: bool) -> tuple[bool, bool]:
@@ -80,38 +94,34 @@ class Tree(HTMLParser):
     def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
+        self.within = Counter(["html"])  # tags of the open elements
         self.feed(page)
         self.close()
 
-    def _close(self, tags: set[str] | frozenset[str], stop: frozenset[str]) -> None:
-        one, found = self.at, None
-        while one is not None and one.tag not in stop:
-            if one.tag in tags:
-                found = one
-            one = one.parent
-        if found is not None and found.parent is not None:
-            self.at = found.parent
+    def _leave(self, one: Element) -> None:
+        """Close ``one`` and all that is open inside it; the root stays."""
+        while one.parent is not None and self.at is not one.parent:
+            self.within[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def handle_starttag(self, tag, attributes):
-        if tag in ENDS:
-            self._close(ENDS[tag], HOLDERS)
-        elif tag in BLOCKS and tag != "br":
-            self._close({"p"}, HOLDERS | {"td", "th", "button", "object"})
-        inside, one = False, self.at
-        while one is not None and not inside:
-            inside, one = one.tag in ARTICLES, one.parent
-        dropped, named = _surrounds(tag, attributes, inside)
+        ends = ENDS.get(tag) or ({"p"} if tag in BLOCKS and tag != "br" else ())
+        left = [self.at.open[name] for name in ends if name in self.at.open]
+        if left:
+            self._leave(min(left, key=lambda one: one.depth))
+        dropped, named = _surrounds(tag, attributes, self.at.article is not None or self.at.tag in ARTICLES)
         element = Element(tag, self.at, self.at.dropped or dropped, named)
         self.at.parts.append(element)
         if tag not in VOID:
             self.at = element
+            self.within[tag] += 1
 
     def handle_endtag(self, tag):
-        one = self.at
-        while one is not None and one.tag != tag:
-            one = one.parent
-        if one is not None and one.parent is not None:
-            self.at = one.parent
+        if self.within[tag]:
+            one = self.at
+            while one.tag != tag:
+                one = one.parent
+            self._leave(one)
 
     def handle_data(self, data):
         if not self.at.dropped:
@@ -154,17 +164,14 @@ def _reads(one: Element) -> bool:
     return one.tag in PARAGRAPHS | HOLDERS or one.size >= SENTENCE or not one.linked and bool(re.search(r"[.!?…。！？]", _text(one)))
 
 
-def _within(one: Element | None, outer: Element) -> bool:
-    while one is not None and one is not outer:
-        one = one.parent
-    return one is outer
-
-
 def main_text(page: str | None) -> str:
     """Text of the article of a page; empty without any."""
     root = Tree(page or "").root
     order = _walk(root)
+    titled = set()  # elements around an article or its title
     for one in reversed(order):
+        if one.tag in ARTICLES or one.tag == "h1" or one in titled:
+            titled.add(one.parent)
         for part in one.parts:
             if isinstance(part, str):
                 text = part.strip()
@@ -176,19 +183,19 @@ def main_text(page: str | None) -> str:
                 one.linked += part.linked
         if one.tag == "a":
             one.linked = one.size
-        one.dropped = one.named and (one.size < SHORT or _density(one) >= LINKED)
+        one.dropped = one.named and (one not in titled or _density(one) >= LINKED)
     order = _walk(root)
     for one in order:
         own = one.tag in PARAGRAPHS or one.tag not in HEADINGS and any(isinstance(x, str) and x.strip() for x in one.parts)
         if own and one.tag in BLOCKS and one.size:
             points = (1 + one.commas + min(one.size / 100, 3)) * (1 - _density(one))
             above, level = one.parent or one, 1
-            while above is not None:
+            while above is not None and level <= LEVELS:
                 above.score += points / (1 if level == 1 else 2 if level == 2 else 3 * level)
                 above, level = above.parent, level + 1
     best = max(order, key=lambda one: one.score * (1 - _density(one)))
     articles = [one for one in order if one.tag in ARTICLES and one.size]
-    around = articles[0] if articles and all(_within(one, articles[0]) for one in articles) else best
+    around = articles[0] if articles and all(one is articles[0] or one.article is articles[0] for one in articles) else best
     while around is not None and around.tag not in ARTICLES:
         around = around.parent
     if around is not None or best.parent is None or best.tag == "body":

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -140,10 +141,10 @@ def test_exact_search_matches_all_products(spark):
     pick = np.random.default_rng(3)
     rows = [(k, [float(x) for x in pick.normal(size=6).astype(np.float32)]) for k in range(700)]
     rows += [(k, rows[0][1]) for k in range(700, 760)] + [(50, rows[1][1]), (50, rows[50][1]), (800, None), (850, [1.0, None]),
-                                                          (900, [float("nan")]), (950, [float("inf")]), (1000, []), (1100, [1e30]), (1050, [2.3e5, 1.0])]
+                                                          (900, [float("nan")]), (950, [float("inf")]), (1000, []), (1100, [3e5]), (1050, [2.3e5, 1.0]), (1101, [1e7, -1e7, 3.5])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = sorted(tuple(r) for r in exact_search.nearest(frame, lambda one: one % 50 == 0).collect())
-    usable = [(k, [int(np.floor(256 * x)) for x in v]) for k, v in rows if v is not None and all(x is not None and abs(x) < 1e6 for x in v)]
+    usable = [(k, [int(np.floor(256 * x)) for x in v]) for k, v in rows if v is not None and all(x is not None and np.isfinite(x) for x in v)]
     wanted = []
     for at, (k, query) in enumerate(usable):
         if k % 50 == 0:
@@ -153,6 +154,17 @@ def test_exact_search_matches_all_products(spark):
     assert exact_search.nearest(frame.limit(0), lambda one: one % 50 == 0).count() == 0
 
 
+def test_scores_beyond_64_bits_are_an_error_and_not_left_out():
+    queries = np.array([[3 * 10**9, 1], [2**40, 5]])
+    ids, vectors = np.arange(3), np.array([[10**9, 7], [-(10**9), 7], [1, 10**15]])
+    assert [(s, k) for _, best in exact_search.top_scores(queries, ids, vectors[:, ::1] // [1000, 1], 2) for s, k in best] \
+        == [(3 * 10**15 + 7, 0), (10**15, 2), (2**40 * 10**6 + 35, 0), (5 * 10**15, 2)]
+    wide = exact_search.top_scores(queries[:1] + [[0, 9]], ids, vectors, 1)
+    assert next(wide) == (0, [(3 * 10**18 + 70, 0)])
+    with pytest.raises(OverflowError):
+        list(exact_search.top_scores(queries * 1000, ids, vectors, 1))
+
+
 def test_shards_are_even_and_keep_copies_together(documents, texts, nothing):
     got = sharding.balanced_shards(documents, shards=7).collect()
     assert sorted(r.id for r in got) == list(range(len(texts)))
@@ -306,11 +318,25 @@ def test_main_text_keeps_the_article_alone(spark):
 def test_names_alone_do_not_drop_parts_of_an_article():
     body = "<p>" + "Plain words, and more of them. " * 30 + "</p>"
     page = f"""<article><section id="related-work"><p>Earlier work.</p></section><h2 id="menu">Options</h2><div class="content no-sidebar">
-        <p>Inner text.</p></div><div class="notice">{body}</div><div class="share-social">Share!</div><div class="menu">{"<a href=/>Link text</a> " * 90}</div>
+        <p>Inner text.</p></div><div class="widget"><article>{body}</article></div><div class="share-social">Share!</div><div class="menu">{"<a href=/>Link text</a> " * 90}</div>
         <div class="comment-list">{body}</div></article>"""
     assert main_text.main_text(page) == "Earlier work. Options Inner text. " + " ".join(["Plain words, and more of them."] * 30)
 
 
+def test_surroundings_go_however_long_they_are():
+    long = "<p>" + "We use cookies, as all do, and ask for consent. " * 110 + "</p>"
+    for name in ('class="cookie-notice"', 'id="sidebar"', 'class="widget-area"'):
+        assert main_text.main_text(f"<div {name}>{long}</div><div><h1>Title</h1><p>A short article.</p></div>") == "Title A short article."
+        assert main_text.main_text(f"<article><p>A short article.</p><div {name}>{long}</div></article>") == "A short article."
+
+
+def test_pages_that_close_nothing_take_no_long_time():
+    for page in ("<div>" * 100000, "<div><p>text, " * 50000, "<b></i>" * 50000, "<ul><li>" * 50000, "<article><span>x" * 50000):
+        start = time.process_time()
+        main_text.main_text(page)
+        assert time.process_time() - start < 20
+
+
 def test_a_long_section_does_not_hide_short_ones():
     def section(count):
         return "<section>" + "<p>Words of a paragraph, in a row.</p>" * count + "</section>"
