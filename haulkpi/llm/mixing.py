@@ -102,9 +102,10 @@ def mixed(documents: DataFrame, weights: Mapping[str | None, float] | None = Non
           source: str = "source") -> DataFrame:
     """All documents with all their columns, sorted into the order of :func:`schedule`."""
     slots = saved(schedule(documents, weights, document_id, source)
-                  .groupBy(F.col(document_id).alias("_mixed_id")).agg(F.min("slot").alias("_slot")))
-    return (documents.join(slots, F.col(document_id).eqNullSafe(F.col("_mixed_id")), "left")
-            .sort("_slot", F.xxhash64(document_id)).drop("_mixed_id", "_slot"))
+                  .groupBy(F.col(document_id).alias("id")).agg(F.min("slot").alias("slot")))
+    one = F.col("row")[document_id]  # rows travel as structs, so their columns may have any names
+    return (documents.select(F.struct("*").alias("row")).join(slots, one.eqNullSafe(F.col("id")), "left")
+            .sort("slot", F.xxhash64(one)).select("row.*"))
 
 
 def document_schedule(spark: SparkSession, folder: str) -> DataFrame:

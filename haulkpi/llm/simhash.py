@@ -207,8 +207,9 @@ def one_per_group(documents: DataFrame, document_id: str = "doc_id", text: str =
     row = F.struct(documents[document_id].isNull(), documents[document_id], F.xxhash64(documents[text]))
     groups = saved(near_duplicates(documents.select(row.alias("row"), text), "row", text, shingle, most_bits)
                    .groupBy("row").agg(F.max(F.col("row") > F.col("component_id")).alias("copy"), F.count("*").alias("rows")))
-    single = documents.join(groups.where("copy OR rows > 1").select(F.col("row").alias("gone")), row == F.col("gone"), "left_anti")
-    repeated = documents.join(groups.where("NOT copy AND rows > 1").select(F.col("row").alias("kept")), row == F.col("kept"), "left_semi")
+    gone, several = (groups.where(rows).select("row") for rows in ("copy OR rows > 1", "NOT copy AND rows > 1"))
+    single = documents.join(gone, row == gone["row"], "left_anti")
+    repeated = documents.join(several, row == several["row"], "left_semi")
     return single.union(repeated.dropDuplicates([document_id, text]))
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -18,6 +20,20 @@ def test_stages_keep_clean_documents_and_their_columns(spark, data_root):
     assert max(sizes) - min(sizes) <= 1
 
 
+def test_documents_may_have_columns_of_any_name(spark, data_root, tmp_path):
+    names = ["kept", "gone", "_slot", "row", "id", "doc", "of", "file", "place", "before", "count", "slot", "print", "root", "copy"]
+    for table in ("labels", "benchmark", "documents"):
+        frame = spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet")
+        if table == "documents":
+            frame = frame.withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+            frame = frame.union(frame.limit(3)).withColumn("text", F.when(F.col("doc_id") % 50 != 7, F.col("text")))
+        frame.write.parquet(f"{tmp_path}/{table}.parquet")
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert result.columns == [*frame.columns, "shard", "position"]
+    rows = result.collect()
+    assert len(rows) > 100 and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
+
+
 def test_positions_in_a_shard_follow_the_mixed_order(spark, data_root, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files, as for a large corpus
