@@ -45,20 +45,20 @@ def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     Positions follow the order in which ``docs`` was written, which only its files still tell; so ``docs`` must be read
     from Parquet files. Earlier columns of these names are replaced. Rows with one id share a shard.
     """
-    shards = balanced_shards(docs).groupBy(F.col("id").alias("_id")).agg(F.min("shard").alias("_shard"))
+    shards = balanced_shards(docs).groupBy("id").agg(F.min("shard").alias("shard"))
     # Spark numbers the files of a sorted table in order: by task, then by file of the task.
-    file = F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("long")
+    task = F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("long")
     piece = F.regexp_extract(F.col("_metadata.file_name"), r"-c(\d+)\.", 1).cast("long")
-    docs = docs.select("*", F.struct(file, piece).alias("_file"), F.col("_metadata.row_index").alias("_row")).drop("shard", "position")
-    docs = docs.join(shards, docs["doc_id"].eqNullSafe(F.col("_id"))).drop("_id")
+    columns = [docs[name] for name in docs.columns if name.lower() not in ("shard", "position")]
+    # Documents travel as structs, so their columns may have any names.
+    rows = docs.select(F.struct(*columns).alias("doc"), docs["doc_id"].alias("of"), F.struct(task, piece).alias("file"), F.col("_metadata.row_index").alias("row"))
+    rows = rows.join(shards, F.col("of").eqNullSafe(F.col("id")))
     # Rows are ranked within one file of one shard; the counts of the files before give the rest of the position.
-    counts = docs.groupBy(F.col("_shard").alias("_of"), F.col("_file").alias("_in")).agg(F.count("*").alias("_count"))
-    before = F.sum("_count").over(Window.partitionBy("_of").orderBy("_in")) - F.col("_count")
-    place = F.row_number().over(Window.partitionBy("_shard", "_file").orderBy("_row")) - 1
-    return (docs.withColumn("_place", place)
-            .join(counts.select("_of", "_in", before.alias("_before")), (F.col("_shard") == F.col("_of")) & (F.col("_file") == F.col("_in")))
-            .withColumns({"shard": F.col("_shard"), "position": F.col("_before") + F.col("_place")})
-            .drop("_shard", "_file", "_row", "_of", "_in", "_before", "_place"))
+    counts = rows.groupBy("shard", "file").agg(F.count("*").alias("count"))
+    before = F.sum("count").over(Window.partitionBy("shard").orderBy("file")) - F.col("count")
+    place = F.row_number().over(Window.partitionBy("shard", "file").orderBy("row")) - 1
+    return (rows.withColumn("place", place).join(counts.select("shard", "file", before.alias("before")), ["shard", "file"])
+            .select("doc.*", "shard", (F.col("before") + F.col("place")).alias("position")))
 
 
 STAGES = [
