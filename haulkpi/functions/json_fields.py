@@ -33,6 +33,8 @@ END = "(?![^x]|x)"
 DECIMAL_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?" + END
 TIMESTAMP_TEXT = "^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)(Z|[+-][0-9]{2}:[0-9]{2})?" + END
 DATE_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}" + END
+# How the parser writes numbers that are very large or small.
+EXPONENT_TEXT = "^-?[0-9][.][0-9]+E-?[0-9]+" + END
 
 
 def parse_document(json_text: Column) -> Column:
@@ -86,8 +88,14 @@ def raw_text(rec: Column, path: str) -> Column:
     return F.expr(raw_text_sql("_rec", path))
 
 
-def _container_sql(source: str, path: str) -> str:
-    return f"schema_of_variant(variant_get(try_parse_json({source}), '$.{path}', 'variant')) RLIKE '^(OBJECT|ARRAY)'"
+def _value_sql(rec: str, source: str, primary: str, fallback: str | None) -> str:
+    """SQL for the chosen value as a VARIANT, which keeps its JSON type."""
+    def value(path: str) -> str:
+        return f"variant_get(try_parse_json({source}), '$.{path}', 'variant')"
+
+    if fallback is None:
+        return value(primary)
+    return f"(CASE WHEN {raw_text_sql(rec, primary)} IS NOT NULL THEN {value(primary)} ELSE {value(fallback)} END)"
 
 
 def choose_text_sql(rec: str, primary: str, fallback: str | None) -> str:
@@ -106,15 +114,13 @@ def text_sql(rec: str, chosen: str, primary: str, fallback: str | None, source:
     """Text conversion: strings exact, numbers as decimal text, objects/arrays NULL.
 
     Parsed text cannot tell a JSON object from a string that starts with a
-    brace, so only text starting with a brace or bracket pays for a typed look
-    at the source JSON.
+    brace, nor a number written with an exponent from a string like one. Only
+    text that may be either pays for a typed look at the source JSON.
     """
-    container = _container_sql(source, primary)
-    if fallback is not None:
-        container = (f"(CASE WHEN {raw_text_sql(rec, primary)} IS NOT NULL "
-                     f"THEN {container} ELSE {_container_sql(source, fallback)} END)")
-    return (f"CASE WHEN substr({chosen}, 1, 1) IN ('{{', '[') AND {container} "
-            f"THEN CAST(NULL AS STRING) ELSE {chosen} END")
+    value = _value_sql(rec, source, primary, fallback)
+    return (f"CASE WHEN substr({chosen}, 1, 1) IN ('{{', '[') AND schema_of_variant({value}) RLIKE '^(OBJECT|ARRAY)' THEN CAST(NULL AS STRING) "
+            f"WHEN instr({chosen}, '.') = 0 OR NOT {chosen} RLIKE '{EXPONENT_TEXT}' THEN {chosen} "
+            f"ELSE CAST({value} AS STRING) END")
 
 
 def double_sql(chosen: str) -> str:

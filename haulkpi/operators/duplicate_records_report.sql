@@ -115,6 +115,8 @@ ids AS (
     UNION ALL SELECT 'customers' AS entity, customer_id AS record_id, updated_at, bronze_pulled_at AS pulled_at, bronze_record_json AS record_json FROM v_customers
     UNION ALL SELECT 'invoices' AS entity, invoice_id AS record_id, updated_at, bronze_pulled_at AS pulled_at, bronze_record_json AS record_json FROM v_invoices
     UNION ALL SELECT 'hauler_pay' AS entity, pay_item_id AS record_id, updated_at, bronze_pulled_at AS pulled_at, bronze_record_json AS record_json FROM v_hauler_pay
+    UNION ALL SELECT entity, NULL AS record_id, NULL AS updated_at, pulled_at, record_json FROM bronze_events
+    WHERE entity NOT IN ('tickets', 'orders', 'dispatch_events', 'customers', 'invoices', 'hauler_pay')
 ),
 per_id AS (
     SELECT entity, record_id, count(DISTINCT record_json) AS versions FROM ids WHERE record_id IS NOT NULL GROUP BY ALL

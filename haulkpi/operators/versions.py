@@ -26,7 +26,7 @@ def _field(entity: str, name: str):
 
 
 def record_identity(bronze: DataFrame) -> DataFrame:
-    """Bronze rows with ``record_id`` and ``updated_at`` by the silver rules (one parse per row)."""
+    """Bronze rows with ``record_id`` and ``updated_at`` by the silver rules (one parse per row); both NULL for other entities."""
     record_id: Column | None = None
     updated: Column | None = None
     for entity, (_, _, id_col) in ENTITY_SPECS.items():
@@ -35,8 +35,7 @@ def record_identity(bronze: DataFrame) -> DataFrame:
         upd = field_parts(_field(entity, "updated_at"))[2]
         record_id = F.when(is_entity, rid) if record_id is None else record_id.when(is_entity, rid)
         updated = F.when(is_entity, upd) if updated is None else updated.when(is_entity, upd)
-    known = bronze.where(F.col("entity").isin(list(ENTITY_SPECS)))
-    return (known.select("*", jf.parse_record(F.col("record_json"), ALL_PATHS).alias("_rec"))
+    return (bronze.select("*", jf.parse_record(F.col("record_json"), ALL_PATHS).alias("_rec"))
             .select("entity", record_id.alias("record_id"), updated.alias("updated_at"),
                     "pulled_at", "record_json", "window_start", "window_end", "record_updated_at"))
 
@@ -56,7 +55,8 @@ def latest_record_versions(bronze: DataFrame) -> DataFrame:
     One pass: rows without an id get a group of their own, so the same
     aggregate keeps all of them.
     """
-    ids = record_identity(bronze).select("entity", "record_id", "updated_at", "pulled_at", "record_json")
+    known = bronze.where(F.col("entity").isin(list(ENTITY_SPECS)))
+    ids = record_identity(known).select("entity", "record_id", "updated_at", "pulled_at", "record_json")
     return (ids.groupBy("entity", "record_id", _version_group(F.col("record_id")).alias("_solo"))
             .agg(F.max(F.struct("updated_at", "pulled_at", "record_json")).alias("v"))
             .select("entity", "record_id", "v.updated_at", "v.pulled_at", "v.record_json"))

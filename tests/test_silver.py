@@ -85,3 +85,10 @@ def test_normalisation_quality_counts(spark):
     assert q["order_id"].from_fallback == 1 and q["order_id"].nulls == 1
     assert q["scheduled_date"].failed_conversion == 1 and q["scheduled_date"].from_fallback == 1
     assert q["status"].from_fallback == 0 and q["status"].nulls == 0
+
+
+def test_numbers_in_text_fields_are_plain_decimals(spark):
+    record = '{"id":12345678.9,"orderId":0.00012,"order":{"id":1},"customerId":"1.5E7","yardId":123456789.5,"laneId":1234567890123,"productId":7.25}'
+    row = one(spark, "tickets", record)
+    assert (row.ticket_id, row.order_id, row.customer_id, row.location_id, row.lane_id, row.product_id) \
+        == ("12345678.9", "0.00012", "1.5E7", "123456789.5", "1234567890123", "7.25")
