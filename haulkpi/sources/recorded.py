@@ -5,16 +5,24 @@ A refused request (any status but 200, errors, or no data) is sent again, up to
 other by cursor from the request without one, so answers that no page leads to
 stay out. Where an answer is missing the chain ends early, and the page checks
 then find its last page claiming a next one.
+
+``RecordedApi`` answers single requests from the same recording, try by try, and so
+stands in for the live API wherever a ``fetch`` is expected.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pandas as pd
+import pyarrow.dataset as ds
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulkpi.sources.pages import parse_pages
+from haulkpi.sources.api import REQUEST_TIME
 from haulkpi.sources.tables import API_PAGES_SCHEMA
+from haulkpi.sources.windowed import Refused, Unanswered, Window
 
 TRIES = 4
 BOUNDS = ["entity", "window_start", "window_end"]
@@ -51,3 +59,48 @@ def recorded_pages(answers: DataFrame, entity_config: DataFrame, max_pages: int
             .withColumns({"fetch_id": F.xxhash64(*BOUNDS), "received_at": F.lit(None).cast("timestamp_ntz"),
                           "after_cursor": F.nullif("after_cursor", F.lit(""))})
             .select(*API_PAGES_SCHEMA.fieldNames()))
+
+
+class RecordedApi:
+    """Answers requests from a recording that :meth:`write` has dealt into one folder for each window.
+
+    Every task has its own copy and reads the answers of its windows only. A request gets the recorded answers in the
+    order of its tries, and none once they are used up.
+    """
+
+    def __init__(self, folder: str, config: dict[str, dict]):
+        self.folder, self.config = folder, config
+        self.window: tuple[str, ...] | None = None
+        self.answers: dict[str, list[tuple[int, int, str]]] = {}
+
+    @classmethod
+    def write(cls, answers: DataFrame, folder: str, config: dict[str, dict]) -> "RecordedApi":
+        bounds = [F.date_format(name, "yyyyMMddHHmmss").alias(short) for name, short in (("updated_after", "after"), ("updated_before", "before"))]
+        (answers.select(F.col("entity").alias("of"), *bounds, "after_cursor", "try_no", "http_status", "payload")
+         .repartition("of", "after", "before").write.partitionBy("of", "after", "before").parquet(folder))
+        return cls(folder, config)
+
+    def __call__(self, entity: str, variables: dict) -> str:
+        names = self.config[entity]
+        bounds = (variables[names[f"updated_{side}_variable"]] for side in ("after", "before"))
+        window = (entity, *(pd.to_datetime(x, format=REQUEST_TIME).strftime("%Y%m%d%H%M%S") for x in bounds))
+        if window != self.window:
+            folder = "/".join(f"{name}={value}" for name, value in zip(("of", "after", "before"), window))
+            self.window, self.answers = window, defaultdict(list)
+            for row in ds.dataset(f"{self.folder}/{folder}", format="parquet").to_table().to_pylist():
+                self.answers[row["after_cursor"] or ""].append((-row["try_no"], row["http_status"], row["payload"]))
+            for waiting in self.answers.values():
+                waiting.sort(key=lambda answer: answer[0])
+        waiting = self.answers.get(variables[names["after_variable"]] or "")
+        if not waiting:
+            raise Unanswered("no answer is recorded")
+        _, status, payload = waiting.pop()
+        if status != 200:
+            raise Refused(f"status {status}")
+        return payload
+
+
+def recorded_windows(answers: DataFrame) -> list[Window]:
+    """The windows of a recording, one for each entity and pair of bounds."""
+    bounds = answers.select("entity", "updated_after", "updated_before").distinct().orderBy("updated_before", "entity")
+    return [Window(*row) for row in bounds.collect()]

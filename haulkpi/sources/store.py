@@ -108,6 +108,19 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def append_once(self, name: str, df: DataFrame, key: str, partition_by: list[str] | None = None) -> str:
+        """Append rows unless an earlier try with this ``key`` has committed; returns the folder that holds them."""
+        base = self.append_path(name)
+        fs, hpath = self._fs_and_path(base)
+        for status in fs.listStatus(hpath) if fs.exists(hpath) else []:
+            child = status.getPath().getName()
+            if child.startswith(f"run={key}-") and self._exists(f"{base}/{child}/_SUCCESS"):
+                return f"{base}/{child}"
+        path = f"{base}/run={key}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+        return path
+
     def read_appended(self, name: str, schema: StructType) -> DataFrame | None:
         path = self.append_path(name)
         if not self._exists(path):
