@@ -1,6 +1,6 @@
-"""Where loads and trucks are over time: load stages, distances driven, trucks in a yard at once.
+"""Where loads and trucks are over time: load stages, distances driven, last positions, trucks in a yard at once.
 
-All three read the latest version of each record, so corrections replace what
+All of these read the latest version of each record, so corrections replace what
 they correct. Runs over time are cut by day: a day hands only its last state to
 the next, so a yard or truck with a large share of all rows is still spread
 over as many tasks as it has days.
@@ -46,7 +46,7 @@ def load_lifecycle(tickets: DataFrame, orders: DataFrame, customers: DataFrame,
                         "delivered_ts", "expected_pay", "paid_pay", stage.alias("stage"))
 
 
-def _kilometres(a: Column, b: Column) -> Column:
+def kilometres(a: Column, b: Column) -> Column:
     """Great-circle distance between two positions (haversine)."""
     lat_a, lat_b = F.radians(a["latitude"]), F.radians(b["latitude"])
     half = F.pow(F.sin((lat_b - lat_a) / 2), 2) + F.cos(lat_a) * F.cos(lat_b) * F.pow(
@@ -54,25 +54,54 @@ def _kilometres(a: Column, b: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(half > 1, 1.0).otherwise(half)))  # rounding may exceed 1
 
 
+def truck_fixes(bronze: DataFrame) -> DataFrame:
+    """Dispatch events, latest versions only, that tell when a truck was where."""
+    return (latest_silver(bronze, "dispatch_events", instants=["event_ts"])
+            .where(F.col("dispatch_event_id").isNotNull() & F.col("truck_id").isNotNull()
+                   & F.col("event_ts_utc").isNotNull() & valid_position()))
+
+
+FIX = ("event_ts_utc", "dispatch_event_id", "latitude", "longitude")
+
+
+def truck_position_at_ticket(bronze: DataFrame) -> DataFrame:
+    """One row per ticket with a truck and a time: where the truck last reported from by then, and when.
+
+    Tickets and fixes of a truck and day are read in the order of time. A ticket without a fix on its day takes the
+    last one of the days before.
+    """
+    fixes = truck_fixes(bronze).select("truck_id", F.col("event_ts_utc").alias("at"), F.lit(None).cast("string").alias("ticket_id"),
+                                       F.struct(*FIX).alias("fix"))
+    tickets = (latest_silver(bronze, "tickets", instants=["ticket_ts"])
+               .where("ticket_id IS NOT NULL AND truck_id IS NOT NULL AND ticket_ts_utc IS NOT NULL")
+               .select("truck_id", F.col("ticket_ts_utc").alias("at"), "ticket_id", F.lit(None).cast(fixes.schema["fix"].dataType).alias("fix")))
+    both = fixes.union(tickets).withColumn("day", F.to_date("at"))
+    # At one time, fixes come before tickets, and the one with the greatest id last.
+    so_far = Window.partitionBy("truck_id", "day").orderBy("at", F.col("ticket_id").isNotNull(), "fix")
+    days = both.groupBy("truck_id", "day").agg(F.max("fix").alias("last"))
+    earlier = Window.partitionBy("truck_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    overnight = days.select("truck_id", "day", F.last("last", ignorenulls=True).over(earlier).alias("overnight"))
+    return (both.withColumn("seen", F.last("fix", ignorenulls=True).over(so_far)).where("ticket_id IS NOT NULL")
+            .join(overnight, ["truck_id", "day"]).withColumn("seen", F.coalesce("seen", "overnight"))
+            .select("ticket_id", "truck_id", F.col("at").alias("ticket_ts"), F.col("seen.event_ts_utc").alias("fix_ts"),
+                    "seen.latitude", "seen.longitude"))
+
+
 def truck_distance_daily(bronze: DataFrame) -> DataFrame:
     """Position fixes and kilometres per truck and UTC day, from its dispatch events.
 
     The way from one fix to the next counts for the day of the later one, even when the truck was silent for days.
     """
-    fix = F.struct("event_ts_utc", "dispatch_event_id", "latitude", "longitude")
-    fixes = (latest_silver(bronze, "dispatch_events", instants=["event_ts"])
-             .where(F.col("dispatch_event_id").isNotNull() & F.col("truck_id").isNotNull()
-                    & F.col("event_ts_utc").isNotNull() & valid_position())
-             .select("truck_id", F.to_date("event_ts_utc").alias("drive_date"), fix.alias("fix")))
+    fixes = truck_fixes(bronze).select("truck_id", F.to_date("event_ts_utc").alias("drive_date"), F.struct(*FIX).alias("fix"))
     before = F.lag("fix").over(Window.partitionBy("truck_id", "drive_date").orderBy("fix"))
     days = (fixes.withColumn("before", before).groupBy("truck_id", "drive_date")
-            .agg(F.count("*").alias("fixes"), F.sum(_kilometres(F.col("before"), F.col("fix"))).alias("within"),
+            .agg(F.count("*").alias("fixes"), F.sum(kilometres(F.col("before"), F.col("fix"))).alias("within"),
                  F.min("fix").alias("first"), F.max("fix").alias("last")))
     arrived_from = F.lag("last").over(Window.partitionBy("truck_id").orderBy("drive_date"))
     return (days.withColumn("arrived_from", arrived_from)
             .select("truck_id", "drive_date", "fixes",
                     (F.coalesce("within", F.lit(0.0))
-                     + F.coalesce(_kilometres(F.col("arrived_from"), F.col("first")), F.lit(0.0))).alias("distance_km")))
+                     + F.coalesce(kilometres(F.col("arrived_from"), F.col("first")), F.lit(0.0))).alias("distance_km")))
 
 
 def yard_peak_occupancy(bronze: DataFrame) -> DataFrame:

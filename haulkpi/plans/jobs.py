@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulkpi.operators import (alerts, billing, dashboard, dispatch, drift, hauler, journeys, plant, quality, silver,
-                               versions)
+from haulkpi.operators import (alerts, billing, dashboard, dispatch, drift, fleet, hauler, journeys, pay_matching, plant,
+                               quality, silver, stops, versions)
 from haulkpi.plans import ingest
 from functools import partial
 
@@ -317,6 +317,29 @@ def yard_peak_occupancy(spark, folder, settings=None):
     return journeys.yard_peak_occupancy(_open(spark, folder, settings).bronze())
 
 
+def truck_position_at_ticket(spark, folder, settings=None):
+    """Where each truck last reported from when its scale ticket was issued: was the load really picked up there?"""
+    return journeys.truck_position_at_ticket(_open(spark, folder, settings).bronze())
+
+
+def truck_stop_places(spark, folder, settings=None):
+    """Places where trucks report from again and again; the unofficial ones are where no load is dropped."""
+    return stops.truck_stop_places(journeys.truck_fixes(_open(spark, folder, settings).bronze()))
+
+
+def site_fleet_overlap(spark, folder, settings=None):
+    """Trucks and customers that sites share, per month, from summaries stored as table ``site_summaries``."""
+    wh = _open(spark, folder, settings, "fleet")
+    wh.store.overwrite("site_summaries", fleet.site_summaries(silver.silver_tickets(wh.bronze())))
+    return fleet.site_fleet_overlap(wh.store.read("site_summaries"))
+
+
+def match_pay_to_loads(spark, folder, settings=None):
+    """The load that each pay item most likely pays for, found without ticket ids; no load is paid twice."""
+    bronze = _open(spark, folder, settings).bronze()
+    return pay_matching.match_pay_to_loads(versions.latest_silver(bronze, "hauler_pay"), versions.latest_silver(bronze, "tickets"))
+
+
 def read_gold_like(wh: Warehouse, table: str, columns: list[str]) -> DataFrame:
     return wh.store.read(table).select(*columns)
 
@@ -525,3 +548,21 @@ def stream_silver_tickets(spark, folder, settings=None):
     from haulkpi.streaming.silver import silver_tickets_stream
     return silver_tickets_stream(_open(spark, folder, settings, "stream-silver"))
 
+
+
+def overdue_yard_visits(spark, folder, settings=None):
+    """Trucks that stood in a yard for over 75 minutes, as a stream over bronze reports them."""
+    from haulkpi.streaming.overdue import overdue_yard_visits
+    return overdue_yard_visits(_open(spark, folder, settings, "overdue"))
+
+
+def paged_source(spark, folder, settings=None):
+    """Pages of every recorded window, read through the API data source; a last row tells if a window is complete."""
+    from haulkpi.streaming.api import fetched_pages
+    return fetched_pages(_open(spark, folder, settings, "paged-source"), _settings(settings).max_pages)
+
+
+def continuous_api_sync(spark, folder, settings=None):
+    """Records that the stream of API windows lands in bronze, from all recorded answers."""
+    from haulkpi.streaming.api import continuous_sync
+    return continuous_sync(_open(spark, folder, settings, "api-stream"), _settings(settings).max_pages)
