@@ -6,11 +6,13 @@ longest windows are counted. A ROLLUP over the word columns then sums them up to
 the counts of all shorter phrases, down to single words and the number of words
 of a language, so no other n-grams are ever produced.
 
-Most windows of a large corpus are unique, while a frequent phrase has only
-frequent words and pairs of neighbours. A first pass therefore counts these in a table
-of hashed counters. Windows end before a word or pair whose counter stayed too low, and
-a rare word itself is left blank. Counters only ever count too much, so no frequent
-phrase is cut.
+Most windows of a large corpus are unique, while all parts of a frequent phrase are
+frequent. Two passes therefore first count phrases in tables of hashed counters: words
+and pairs, then the longer ones made of frequent pairs. Windows end before a phrase
+whose counter stayed too low, and a rare word itself is left blank. Counters only ever
+count too much, so no frequent phrase is cut. The tables have a bounded size; they sort
+out most windows as long as a corpus has fewer words than counters times the least
+count, so ``least`` should grow with a very large corpus.
 """
 
 from __future__ import annotations
@@ -55,16 +57,29 @@ def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nd
         yield row, data, starts, ends, first, follows
 
 
-def _pair_counters(batches: Iterator[pa.RecordBatch], counters: int, least: int) -> Iterator[pa.RecordBatch]:
-    """Counters of words and neighbouring words in this task, none above ``least``, in pieces."""
+def _possible(words: np.ndarray, follows: np.ndarray, flags: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length: a hash of the phrase that starts at each word, and whether it may be frequent, as far as ``flags`` tell."""
+    can = np.ones(len(words), bool)
+    for length in range(1, LONGEST + 1):
+        hashes = window_hashes(words, length)
+        if length > 1:
+            can = can[: len(hashes)] & can[1 : len(hashes) + 1] & follows[length - 2 : length - 2 + len(hashes)]
+        if length in flags:
+            at = hashes & np.uint64(8 * len(flags[length]) - 1)
+            can = can & ((flags[length][at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8) & 128) > 0)
+        yield length, hashes, can
+
+
+def _counters(batches: Iterator[pa.RecordBatch], counters: int, least: int, lengths: range, flags: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Counters of phrases of these ``lengths`` in this task, none above ``least``, in pieces."""
     total = np.zeros(counters, np.min_scalar_type(2 * least))
     for batch in batches:
         for _, data, starts, ends, _, follows in _words(batch.column(0)):
-            words = word_hashes(data, starts, ends)
-            both = np.concatenate((words, window_hashes(words, 2)[follows[:-1]])) & np.uint64(counters - 1)
-            at, count = np.unique(both, return_counts=True)
-            total[at] += np.minimum(count, least).astype(total.dtype)
-            np.minimum(total, least, out=total)
+            for length, hashes, can in _possible(word_hashes(data, starts, ends), follows, flags):
+                if length in lengths:
+                    at, count = np.unique(hashes[can] & np.uint64(counters - 1), return_counts=True)
+                    total[at] += np.minimum(count, least).astype(total.dtype)
+                    np.minimum(total, least, out=total)
     for k in range(0, counters, PIECE):
         part = total[k : k + PIECE]
         if part.any():
@@ -81,43 +96,37 @@ def _frequent(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "flags": [np.packbits(total >= least).tobytes()]})
 
 
-def _pair_flags(texts: DataFrame, least: int) -> np.ndarray:
-    """Packed flags of the counters that frequent words and pairs can have; their size is bounded by ``COUNTER_BITS``."""
+def _flags(texts: DataFrame, least: int) -> dict[int, np.ndarray]:
+    """Packed flags of the counters that frequent phrases of each length can have; their size is bounded by ``COUNTER_BITS``."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     counters = 1 << int(np.clip(np.ceil(np.log2(size / BYTES_PER_COUNTER + 1)), *COUNTER_BITS))
-    pieces = texts.select("text").mapInArrow(partial(_pair_counters, counters=counters, least=least), "piece int, counts binary")
-    flags = np.zeros((counters // PIECE, PIECE // 8), np.uint8)
-    together = pieces.repartition("piece").sortWithinPartitions("piece")
-    for row in together.mapInArrow(partial(_frequent, least=least), "piece int, flags binary").collect():
-        flags[row.piece] = np.frombuffer(row.flags, np.uint8)
-    return flags.ravel()
-
-
-def _windows(batches: Iterator[pa.RecordBatch], flags: np.ndarray) -> Iterator[pa.RecordBatch]:
+    flags: dict[int, np.ndarray] = {}
+    for lengths in (range(1, 3), range(3, LONGEST + 1)):
+        count = partial(_counters, counters=counters, least=least, lengths=lengths, flags=flags)
+        pieces = texts.select("text").mapInArrow(count, "piece int, counts binary").repartition("piece").sortWithinPartitions("piece")
+        packed = np.zeros((counters // PIECE, PIECE // 8), np.uint8)
+        for row in pieces.mapInArrow(partial(_frequent, least=least), "piece int, flags binary").collect():
+            packed[row.piece] = np.frombuffer(row.flags, np.uint8)
+        flags = flags | dict.fromkeys(lengths, packed.ravel())
+    return flags
+
+
+def _windows(batches: Iterator[pa.RecordBatch], flags: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Distinct windows of each slice with their counts; empty text stands for no word."""
     columns = [f"w{k}" for k in range(1, LONGEST + 1)]
-
-    def flagged(hashes: np.ndarray) -> np.ndarray:
-        at = hashes & np.uint64(8 * len(flags) - 1)
-        return (flags[at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8) & 128) > 0
-
     for batch in batches:
         languages = batch.column(1).dictionary_encode()
         codes = languages.indices.to_numpy()
         for row, data, starts, ends, first, follows in _words(batch.column(0)):
             if not len(starts):
                 continue
-            hashes = word_hashes(data, starts, ends)
-            common = flagged(hashes)
-            follows[:-1] &= flagged(window_hashes(hashes, 2)) & common[:-1] & common[1:]
             ends_at = np.append(0, np.cumsum(ends - starts))
             joined = data[WORD_BYTES[data]]
             words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends_at), pa.py_buffer(joined)).dictionary_encode()
             ids = words.indices.to_numpy()
-            leads, going = [np.where(common, ids, -1)], np.ones(len(ids), bool)
-            for k in range(1, LONGEST):
-                going = going & np.append(follows[k - 1 :], np.zeros(k - 1, bool))
-                leads.append(np.where(going, np.append(ids[k:], np.full(k, -1, np.int32)), -1))
+            leads = [np.full(len(ids), -1) for _ in columns]
+            for length, _, can in _possible(word_hashes(data, starts, ends), follows, flags):
+                leads[length - 1][: len(can)] = np.where(can, ids[length - 1 :], -1)
             of_row = np.repeat(codes[row : row + len(first) - 1], np.diff(first))
             table = pa.table([of_row, *leads], ["lang", *columns]).group_by(["lang", *columns], use_threads=False).aggregate([([], "count_all")])
             names = pa.concat_arrays([words.dictionary, pa.array([""], pa.large_string())])
@@ -134,7 +143,7 @@ def phrase_counts(documents: DataFrame, least: int, text: str = "text", language
     """
     texts = documents.select(F.col(text).cast("string").alias("text"), F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("lang"))
     columns = [f"w{k}" for k in range(1, LONGEST + 1)]
-    flags = _pair_flags(texts, least)
+    flags = _flags(texts, least)
     schema = "lang string, " + ", ".join(f"{c} string" for c in columns) + ", n long"
     windows = texts.mapInArrow(partial(_windows, flags=flags), schema).groupBy("lang", *columns).agg(F.sum("n").alias("n"))
     summed = windows.rollup("lang", *columns).agg(F.sum("n").alias("f"))
