@@ -24,6 +24,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,7 +84,7 @@ def _counters(batches: Iterator[pa.RecordBatch], counters: int, least: int, leng
     for k in range(0, counters, PIECE):
         part = total[k : k + PIECE]
         if part.any():
-            yield pa.RecordBatch.from_pydict({"piece": pa.array([k // PIECE], pa.int32()), "counts": [part.tobytes()]})
+            yield pa.RecordBatch.from_pydict({"piece": pa.array([k // PIECE], pa.int32()), "counts": [pa.compress(part.tobytes(), "zstd", asbytes=True)]})
 
 
 def _frequent(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -92,7 +93,8 @@ def _frequent(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Reco
     for piece, counts in groupby(rows, itemgetter(0)):
         total = np.zeros(PIECE, np.int64)
         for _, part in counts:
-            total += np.frombuffer(part, np.min_scalar_type(2 * least))
+            kind = np.min_scalar_type(2 * least)
+            total += np.frombuffer(pa.decompress(part, PIECE * kind.itemsize, "zstd"), kind)
         yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "flags": [np.packbits(total >= least).tobytes()]})
 
 
@@ -112,7 +114,7 @@ def _flags(texts: DataFrame, least: int) -> dict[int, np.ndarray]:
 
 
 def _windows(batches: Iterator[pa.RecordBatch], flags: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Distinct windows of each slice with their counts; empty text stands for no word."""
+    """Distinct windows of each slice, their words joined by spaces, with their counts."""
     columns = [f"w{k}" for k in range(1, LONGEST + 1)]
     for batch in batches:
         languages = batch.column(1).dictionary_encode()
@@ -121,8 +123,8 @@ def _windows(batches: Iterator[pa.RecordBatch], flags: dict[int, np.ndarray]) ->
             if not len(starts):
                 continue
             ends_at = np.append(0, np.cumsum(ends - starts))
-            joined = data[WORD_BYTES[data]]
-            words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends_at), pa.py_buffer(joined)).dictionary_encode()
+            letters = data[WORD_BYTES[data]]
+            words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends_at), pa.py_buffer(letters)).dictionary_encode()
             ids = words.indices.to_numpy()
             leads = [np.full(len(ids), -1) for _ in columns]
             for length, _, can in _possible(word_hashes(data, starts, ends), follows, flags):
@@ -132,8 +134,9 @@ def _windows(batches: Iterator[pa.RecordBatch], flags: dict[int, np.ndarray]) ->
             names = pa.concat_arrays([words.dictionary, pa.array([""], pa.large_string())])
             blank = len(words.dictionary)
             texts = [names.take(pa.array(np.where(x < 0, blank, x))) for x in (table[c].to_numpy() for c in columns)]
-            yield from pa.table([languages.dictionary.take(table["lang"].combine_chunks()), *texts, table["count_all"]],
-                                ["lang", *columns, "n"]).to_batches(max_chunksize=1 << 16)
+            joined = pc.utf8_rtrim(pc.binary_join_element_wise(*texts, pa.scalar(" ", pa.large_string())), " ")
+            yield from pa.table([languages.dictionary.take(table["lang"].combine_chunks()), joined, table["count_all"]],
+                                ["lang", "phrase", "n"]).to_batches(max_chunksize=1 << 16)
 
 
 def phrase_counts(documents: DataFrame, least: int, text: str = "text", language: str = "lang") -> DataFrame:
@@ -144,8 +147,9 @@ def phrase_counts(documents: DataFrame, least: int, text: str = "text", language
     texts = documents.select(F.col(text).cast("string").alias("text"), F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("lang"))
     columns = [f"w{k}" for k in range(1, LONGEST + 1)]
     flags = _flags(texts, least)
-    schema = "lang string, " + ", ".join(f"{c} string" for c in columns) + ", n long"
-    windows = texts.mapInArrow(partial(_windows, flags=flags), schema).groupBy("lang", *columns).agg(F.sum("n").alias("n"))
+    windows = texts.mapInArrow(partial(_windows, flags=flags), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    leads = F.split("phrase", " ")
+    windows = windows.select("lang", *(F.coalesce(F.get(leads, F.lit(k)), F.lit("")).alias(name) for k, name in enumerate(columns)), "n")
     summed = windows.rollup("lang", *columns).agg(F.sum("n").alias("f"))
     # The last word of a prefix is blank where the windows end earlier; such a sum repeats no phrase.
     words = F.filter(F.array(*columns), lambda word: word.isNotNull())
