@@ -13,7 +13,7 @@ import datetime as dt
 import functools
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulkpi.operators import billing, dispatch, hauler, plant, silver, versions
@@ -118,8 +118,8 @@ def build_models(wh: Warehouse, settings: RunSettings) -> DataFrame:
 
     The silver tables are written concurrently, then the marts are computed
     from the committed silver files (the JSON is parsed once per run) and
-    written concurrently, in a folder for each date, so that a later refresh can
-    replace single days. Row counts are read back from the committed versions.
+    written concurrently, in a folder for each month, so that a later refresh
+    rewrites few of them. Row counts are read back from the committed versions.
     """
     bronze = wh.bronze()
     specs = list(silver.ENTITY_SPECS.items())
@@ -127,8 +127,8 @@ def build_models(wh: Warehouse, settings: RunSettings) -> DataFrame:
                       for entity, (table, _, _) in specs])
     written = {table: wh.store.read(table, silver_schema(entity)) for entity, (table, _, _) in specs}
     marts = Models(None, settings, silver_tables=written).gold()
-    run_concurrently([functools.partial(wh.store.overwrite, table, frame.select(*MART_COLUMNS[table]),
-                                        [GOLD_DATES[table]]) for table, frame in marts.items()])
+    run_concurrently([functools.partial(wh.store.overwrite, table, by_month(table, frame), ["month"])
+                      for table, frame in marts.items()])
     opened = run_concurrently([functools.partial(wh.store.read, table) for table in GOLD_TABLES])
     counts = []
     for table, frame in (written | dict(zip(GOLD_TABLES, opened))).items():
@@ -140,6 +140,16 @@ def build_models(wh: Warehouse, settings: RunSettings) -> DataFrame:
     return result
 
 
+def month_number(date: str) -> Column:
+    """Year and month of a date as one number, such as 202601."""
+    return (100 * F.year(date) + F.month(date)).alias("month")
+
+
+def by_month(table: str, frame: DataFrame) -> DataFrame:
+    """A mart's columns and the ``month`` that names its folder."""
+    return frame.select(*MART_COLUMNS[table], month_number(GOLD_DATES[table]))
+
+
 def read_gold(wh: Warehouse, table: str) -> DataFrame:
     """A mart read back with its columns in mart order."""
     frame = wh.store.read(table)

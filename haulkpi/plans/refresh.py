@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haulkpi.operators import alerts, dispatch, hauler, plant
 from haulkpi.plans import ingest
 from haulkpi.plans.exports import export_marts
-from haulkpi.plans.models import GOLD_DATES, MART_COLUMNS, Models, build_models, read_gold
+from haulkpi.plans.models import GOLD_DATES, MART_COLUMNS, Models, build_models, by_month, month_number, read_gold
 from haulkpi.plans.warehouse import Warehouse
 from haulkpi.settings import RunSettings
 from haulkpi.sources.tables import ALERT_EVENTS_SCHEMA
@@ -76,8 +76,9 @@ def refresh_marts(wh: Warehouse, landed: DataFrame, settings: RunSettings) -> No
     """Recompute only the service days touched by ``landed`` and merge them into the marts.
 
     Inputs are restricted to the affected days (a semi-join with the small set
-    of days) before aggregating. The marts lie in a folder for each day; only
-    the folders of affected days are replaced.
+    of days) before aggregating. The marts lie in a folder for each month; only
+    the folders of affected months are replaced, where rows of other days stay
+    as they are.
     """
     days = _affected_days(landed, settings)
     full = Models(wh.bronze(), settings)
@@ -95,7 +96,11 @@ def refresh_marts(wh: Warehouse, landed: DataFrame, settings: RunSettings) -> No
     refreshed["gold_hauler_productivity_daily"] = hauler.hauler_productivity_daily(
         tickets, hauler.hauler_pay_daily(pay))
     for table, frame in refreshed.items():
-        wh.store.upsert_partitions(table, frame.select(*MART_COLUMNS[table]), [GOLD_DATES[table]])
+        months = days[table].select(month_number("service_date")).distinct()
+        stay = wh.store.read(table).join(months, "month", "left_semi").join(days[table], GOLD_DATES[table], "left_anti")
+        rows = by_month(table, frame).unionByName(stay)
+        # Written aside first: the new folders hold rows of the ones that they replace.
+        wh.store.upsert_partitions(table, wh.spark.read.schema(rows.schema).parquet(wh.store.overwrite(f"refreshed_{table}", rows)), ["month"])
 
 
 def refresh_after_sync(wh: Warehouse, settings: RunSettings) -> DataFrame:
