@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulkpi.operators import alerts, dispatch, hauler, plant
+from haulkpi.operators import alerts, dispatch, hauler, plant, silver
 from haulkpi.plans import ingest
 from haulkpi.plans.exports import export_marts
-from haulkpi.plans.models import GOLD_DATES, MART_COLUMNS, Models, build_models, by_month, month_number, read_gold
+from haulkpi.plans.models import GOLD_DATES, MART_COLUMNS, Models, build_models, by_month, month_number, read_gold, silver_schema
 from haulkpi.plans.warehouse import Warehouse
 from haulkpi.settings import RunSettings
 from haulkpi.sources.tables import ALERT_EVENTS_SCHEMA
@@ -75,13 +75,23 @@ def _affected_days(landed: DataFrame, settings: RunSettings) -> dict[str, DataFr
 def refresh_marts(wh: Warehouse, landed: DataFrame, settings: RunSettings) -> None:
     """Recompute only the service days touched by ``landed`` and merge them into the marts.
 
-    Inputs are restricted to the affected days (a semi-join with the small set
-    of days) before aggregating. The marts lie in a folder for each month; only
+    The landed rows join the silver tables, from which the affected days (a
+    semi-join with the small set of days) are aggregated; landed JSON of earlier
+    runs is not read. Where the silver tables miss rows of bronze, as after a
+    sync without a refresh, all models are built anew instead. The marts lie in a folder for each month; only
     the folders of affected months are replaced, where rows of other days stay
     as they are.
     """
+    silver_tables = {}
+    for entity in ("tickets", "hauler_pay"):
+        table, _, _ = silver.ENTITY_SPECS[entity]
+        wh.store.extend(table, silver.normalise(landed, entity))
+        silver_tables[table] = wh.store.read(table, silver_schema(entity))
+        if silver_tables[table].count() != wh.bronze().where(F.col("entity") == entity).count():
+            build_models(wh, settings)
+            return
     days = _affected_days(landed, settings)
-    full = Models(wh.bronze(), settings)
+    full = Models(None, settings, silver_tables=silver_tables)
     refreshed = {
         "gold_plant_ops_daily": plant.plant_ops_daily(
             full.ticket_metrics.join(days["gold_plant_ops_daily"], "service_date", "left_semi"),

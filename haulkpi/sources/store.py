@@ -95,6 +95,14 @@ class TableStore:
          .partitionBy(*partition_by).parquet(path))
         return path
 
+    def extend(self, name: str, df: DataFrame) -> str:
+        """Add rows to the current version of a replaced table (in place)."""
+        path = self.table_path(name)
+        if path is None:
+            return self.overwrite(name, df)
+        df.write.mode("append").parquet(path)
+        return path
+
     # -- appended tables ---------------------------------------------------
     def append_path(self, name: str) -> str:
         return f"{self.root}/{name}/data"
