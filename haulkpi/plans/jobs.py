@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulkpi.operators import (alerts, billing, dashboard, dispatch, drift, fleet, hauler, journeys, pay_matching, plant,
+from haulkpi.operators import (alerts, billing, dashboard, dispatch, drift, event_orders, fleet, hauler, journeys, pay_matching, plant,
                                quality, silver, stops, versions)
 from haulkpi.plans import ingest
 from functools import partial
@@ -340,6 +340,12 @@ def match_pay_to_loads(spark, folder, settings=None):
     return pay_matching.match_pay_to_loads(versions.latest_silver(bronze, "hauler_pay"), versions.latest_silver(bronze, "tickets"))
 
 
+def dispatch_event_orders(spark, folder, settings=None):
+    """The orders in which dispatch events follow each other on a load, usual and unusual ones."""
+    bronze = _open(spark, folder, settings).bronze()
+    return event_orders.event_orders(versions.latest_silver(bronze, "dispatch_events", instants=["event_ts"]))
+
+
 def read_gold_like(wh: Warehouse, table: str, columns: list[str]) -> DataFrame:
     return wh.store.read(table).select(*columns)
 
