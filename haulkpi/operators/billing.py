@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulkpi.operators.groups import written
+
 BUCKETS = ("current", "1_30", "31_60", "61_90", "90_plus")
 BUCKET_COLUMNS = tuple(f"ar_{b}" for b in BUCKETS)
 
@@ -147,3 +149,64 @@ def ar_movements_daily(invoices_with_landing: DataFrame) -> DataFrame:
     return (days.withColumn("closing_ar", closing)
             .select("landed_date", (F.col("closing_ar") - net).cast("double").alias("opening_ar"),
                     *(F.col(c).cast("double").alias(c) for c in ("invoiced", "increases", "reductions", "closing_ar"))))
+
+
+def monthly_balances(invoices_with_landing: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """What each invoice owed at the start of each month from ``first`` to ``last``, and in which aging bucket.
+
+    The version that counts is the latest one landed before that day. An invoice has a row for every month since it was
+    first seen; ``aging_bucket`` is NULL while nothing is open.
+    """
+    version = F.struct("updated_at", "bronze_pulled_at", "bronze_record_json", "due_date", "open_balance")
+    seen = F.greatest(F.to_date(F.add_months(F.trunc("bronze_pulled_at", "month"), 1)), F.lit(first))
+    versions = (invoices_with_landing.where("invoice_id IS NOT NULL").withColumn("month", seen)
+                .where(F.col("month") <= F.lit(last)).groupBy("invoice_id", "month").agg(F.max(version).alias("version")))
+    by_month = Window.partitionBy("invoice_id").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.lit(last))
+    months = F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH")))
+    open_now = F.col("version.open_balance") > 0
+    return (versions.select("invoice_id", "month", until.alias("until"), F.max("version").over(by_month).alias("version"))
+            .select("invoice_id", "version", months.alias("month"))
+            .select("invoice_id", "month",
+                    F.when(open_now, F.col("version.open_balance")).otherwise(F.lit(0.0)).alias("balance"),
+                    F.when(open_now, aging_bucket(F.datediff("month", "version.due_date"))).alias("aging_bucket")))
+
+
+def ar_forecast(invoices_with_landing: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Open receivables expected at the start of each month by aging bucket, beside what they came to.
+
+    ``first`` and ``last`` are the first days of the months whose balances are known. Each forecast uses only the months
+    before it: of what was in a bucket, the share that was in each bucket a month later moves on; what newly appeared is
+    expected at its average. A bucket that never held anything before the last known month keeps its balance. The first
+    forecast is for two months after ``first``, the last one for the month after ``last``, with no actual amount yet.
+
+    Invoices are reduced to amounts per month and pair of buckets; everything after that is that small.
+    """
+    by_month = Window.partitionBy("invoice_id").orderBy("month")
+    moves = (monthly_balances(invoices_with_landing, first, last)
+             .select("month", "aging_bucket", "balance", F.lag("aging_bucket").over(by_month).alias("origin"),
+                     F.lag("balance").over(by_month).alias("before"))
+             .groupBy("month", "origin", "aging_bucket").agg(F.sum("balance").alias("after"), F.sum("before").alias("before")))
+    moves = written(moves)
+    amounts = moves.where("aging_bucket IS NOT NULL").groupBy("month", "aging_bucket").agg(F.sum("after").alias("amount"))
+    dates = F.explode(F.sequence(F.add_months(F.lit(first), 2), F.add_months(F.lit(last), 1), F.expr("INTERVAL 1 MONTH")))
+    forecasts = moves.sparkSession.range(1).select(dates.alias("forecast_date"))
+    known = forecasts.join(moves, (F.col("month") < F.col("forecast_date")) & (F.col("month") > F.lit(first)))
+    starts = known.where("origin IS NOT NULL").groupBy("forecast_date", "origin").agg(F.sum("before").alias("started"))
+    flows = (known.where("aging_bucket IS NOT NULL").groupBy("forecast_date", "origin", "aging_bucket")
+             .agg(F.sum("after").alias("after")))
+    held = (forecasts.join(amounts, F.col("month") == F.add_months("forecast_date", -1))
+            .select("forecast_date", F.col("aging_bucket").alias("origin"), "amount")
+            .join(starts, ["forecast_date", "origin"], "left"))
+    steps = F.months_between("forecast_date", F.lit(first)) - 1
+    expected = (held.where("started IS NULL").select("forecast_date", F.col("origin").alias("aging_bucket"), "amount")
+                .unionByName(held.join(flows, ["forecast_date", "origin"])
+                             .select("forecast_date", "aging_bucket", (F.col("amount") * F.col("after") / F.col("started")).alias("amount")))
+                .unionByName(flows.where("origin IS NULL").select("forecast_date", "aging_bucket", (F.col("after") / steps).alias("amount")))
+                .groupBy("forecast_date", "aging_bucket").agg(F.sum("amount").alias("expected")))
+    nothing = F.lit(0.0)
+    return (forecasts.select("forecast_date", F.explode(F.array(*map(F.lit, (*BUCKETS, "unknown")))).alias("aging_bucket"))
+            .join(expected, ["forecast_date", "aging_bucket"], "left")
+            .join(amounts.withColumnRenamed("month", "forecast_date"), ["forecast_date", "aging_bucket"], "left")
+            .select("forecast_date", "aging_bucket", F.coalesce("expected", nothing).alias("expected_amount"),
+                    F.when(F.col("forecast_date") <= F.lit(last), F.coalesce("amount", nothing)).alias("actual_amount")))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulkpi.functions import json_fields as jf
+from haulkpi.operators.groups import written
 
 UNREADABLE = "Unreadable snapshot"
 
@@ -27,49 +28,37 @@ def _nonempty_text(value: Column) -> Column:
     return F.when((F.schema_of_variant(value) == "STRING") & (text != ""), text)
 
 
-def snapshot_types(snapshots: DataFrame) -> DataFrame:
-    """Per readable snapshot: counted types (name, first position, fields of the last entry).
+def parsed_types(snapshots: DataFrame) -> DataFrame:
+    """Each entry of each snapshot's type list: its place, name and field names, parsed once and written.
 
-    Also returns unreadable snapshots with ``readable = false`` and no type.
+    A type that does not count has NULL ``fields``. A snapshot without types gives one row of NULLs; ``readable`` tells
+    an empty list from a snapshot that cannot be read.
     """
-    doc = jf.parse_document(F.col("snapshot_json"))
-    types = F.try_variant_get(doc, "$.types", "array<variant>")
-    base = snapshots.select("snapshot_id", "tenant", "taken_at", "kind", types.alias("_types"))
-    entries = (base.where(F.col("_types").isNotNull())
-               .select("snapshot_id", F.posexplode("_types").alias("_pos", "_t"))
-               .select("snapshot_id", "_pos",
-                       _nonempty_text(F.variant_get(F.col("_t"), "$.name", "variant")).alias("type_name"),
-                       F.try_variant_get(F.col("_t"), "$.fields", "array<variant>").alias("_fields"))
-               .where(F.col("type_name").isNotNull() & F.col("_fields").isNotNull()))
-    counted = (entries.groupBy("snapshot_id", "type_name")
-               .agg(F.min("_pos").alias("type_order"),
-                    F.max_by("_fields", "_pos").alias("_fields")))
-    return counted
-
-
-def readable_flags(snapshots: DataFrame) -> DataFrame:
-    doc = jf.parse_document(F.col("snapshot_json"))
-    types = F.try_variant_get(doc, "$.types", "array<variant>")
-    return snapshots.select("snapshot_id", "tenant", "taken_at", "kind", types.isNotNull().alias("readable"))
+    types = F.try_variant_get(jf.parse_document(F.col("snapshot_json")), "$.types", "array<variant>")
+    entry = (snapshots.select("snapshot_id", types.alias("_types"))
+             .select("snapshot_id", F.col("_types").isNotNull().alias("readable"), F.posexplode_outer("_types").alias("position", "_t"))
+             .select("snapshot_id", "readable", "position",
+                     _nonempty_text(F.variant_get("_t", "$.name", "variant")).alias("type_name"),
+                     F.try_variant_get("_t", "$.fields", "array<variant>").alias("_fields")))
+    names = F.transform("_fields", lambda f: _nonempty_text(F.variant_get(f, "$.name", "variant")))
+    return written(entry.select("snapshot_id", "readable", "position", "type_name",
+                                F.when(F.col("type_name").isNotNull(), F.array_distinct(F.array_compact(names))).alias("fields")))
+
+
+def counted_types(parsed: DataFrame) -> DataFrame:
+    """Per snapshot and counted type: the place of its first entry and the field names of its last."""
+    return (parsed.where("fields IS NOT NULL").groupBy("snapshot_id", "type_name")
+            .agg(F.min("position").alias("type_order"), F.max_by("fields", "position").alias("fields")))
 
 
 def snapshot_fields(counted: DataFrame) -> DataFrame:
     """(snapshot_id, type_name, type_order, field_name); NULL field when a type has no named field."""
-    named = (counted.select("snapshot_id", "type_name", "type_order",
-                            F.explode_outer("_fields").alias("_f"))
-             .select("snapshot_id", "type_name", "type_order",
-                     _nonempty_text(F.variant_get(F.col("_f"), "$.name", "variant")).alias("field_name")))
-    with_fields = named.where(F.col("field_name").isNotNull()).distinct()
-    bare = (counted.select("snapshot_id", "type_name", "type_order")
-            .join(with_fields.select("snapshot_id", "type_name").distinct(), ["snapshot_id", "type_name"],
-                  "left_anti")
-            .withColumn("field_name", F.lit(None).cast("string")))
-    return with_fields.unionByName(bare)
+    return counted.select("snapshot_id", "type_name", "type_order", F.explode_outer("fields").alias("field_name"))
 
 
 def schema_fields(snapshots: DataFrame) -> DataFrame:
     """One row per distinct (snapshot, type, field) each snapshot defines."""
-    fields = snapshot_fields(snapshot_types(snapshots))
+    fields = snapshot_fields(counted_types(parsed_types(snapshots)))
     return (fields.join(snapshots.select("snapshot_id", "tenant"), "snapshot_id")
             .select("snapshot_id", "tenant", "type_name", "field_name"))
 
@@ -82,8 +71,9 @@ def compare_snapshots(pairs: DataFrame, snapshots: DataFrame) -> DataFrame:
     issue; an unreadable base has no types. Base fields
     join the pair list (one row per snapshot) by the base snapshot.
     """
-    fields = snapshot_fields(snapshot_types(snapshots))
-    flags = readable_flags(snapshots).select("snapshot_id", "readable")
+    parsed = parsed_types(snapshots)
+    fields = snapshot_fields(counted_types(parsed))
+    flags = parsed.select("snapshot_id", "readable").distinct()
     pairs = pairs.join(flags, "snapshot_id", "left")
     readable_pairs = pairs.where(F.col("readable")).select("snapshot_id", "base_id")
     base = fields.select(F.col("snapshot_id").alias("base_id"), "type_name", "type_order", "field_name")
@@ -144,3 +134,34 @@ def schema_drift_between_versions(snapshots: DataFrame) -> DataFrame:
     issues = compare_snapshots(pairs.select("snapshot_id", "base_id"), snapshots)
     return (issues.join(pairs, "snapshot_id")
             .select("snapshot_id", F.col("base_id").alias("previous_snapshot_id"), "tenant", "issue_no", "issue"))
+
+
+def renamed_schema_fields(snapshots: DataFrame) -> DataFrame:
+    """Fields that a candidate lacks, each with the new field it was most likely renamed to.
+
+    Both versions of a type must exist. Old and new names pair up when at most half of the longer one has to be edited,
+    ignoring case; the pair with the fewest edits goes first, then the lowest names, and a name is used once. A removed
+    field without a partner has NULL ``new_field`` and ``edits``. All of this happens within the row of one type.
+    """
+    types = counted_types(parsed_types(snapshots)).drop("type_order")
+    before = types.select(F.col("snapshot_id").alias("base_id"), "type_name", F.col("fields").alias("old_fields"))
+    changed = (baseline_pairs(snapshots).distinct().join(types, "snapshot_id").join(before, ["base_id", "type_name"])
+               .select("snapshot_id", "tenant", "type_name", F.array_except("old_fields", "fields").alias("removed"),
+                       F.array_except("fields", "old_fields").alias("added"))
+               .where(F.size("removed") > 0))
+
+    def candidate(old: Column, new: Column) -> Column:
+        edits = F.levenshtein(F.lower(old), F.lower(new))
+        return F.when(edits * 2 <= F.greatest(F.length(old), F.length(new)),
+                      F.struct(edits.alias("edits"), old.alias("old_field"), new.alias("new_field")))
+
+    possible = F.array_sort(F.array_compact(F.flatten(
+        F.transform("removed", lambda old: F.transform("added", lambda new: candidate(old, new))))))
+    no_pair = F.filter(possible, lambda pair: F.lit(False))
+    renames = F.aggregate(possible, no_pair, lambda chosen, pair: F.when(
+        F.exists(chosen, lambda c: (c["old_field"] == pair["old_field"]) | (c["new_field"] == pair["new_field"])), chosen)
+        .otherwise(F.concat(chosen, F.array(pair))))
+    return (changed.withColumn("renames", renames)
+            .select("snapshot_id", "tenant", "type_name", "renames", F.explode("removed").alias("old_field"))
+            .withColumn("rename", F.get(F.filter("renames", lambda r: r["old_field"] == F.col("old_field")), F.lit(0)))
+            .select("snapshot_id", "tenant", "type_name", "old_field", "rename.new_field", "rename.edits"))

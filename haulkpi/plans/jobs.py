@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulkpi.operators import (alerts, billing, dashboard, dispatch, drift, event_orders, fleet, hauler, journeys, pay_matching, plant,
+from haulkpi.operators import (alerts, billing, customer_names, dashboard, dispatch, drift, event_orders, fleet, hauler, journeys, pay_matching, plant,
                                quality, silver, stops, versions)
 from haulkpi.plans import ingest
 from functools import partial
@@ -302,6 +302,31 @@ def ar_movements_daily(spark, folder, settings=None):
     return billing.ar_movements_daily(silver.normalise(bronze, "invoices", keep=["pulled_at", "record_json"]))
 
 
+def ar_forecast(spark, folder, settings=None, first_month: dt.date | None = None, last_month: dt.date | None = None):
+    """Open receivables expected next month by aging bucket, with past forecasts beside what came.
+
+    Learns from the first days of months between the two given; by default the six months up to the as-of date.
+    """
+    last_month = (last_month or _settings(settings).resolved_as_of_date()).replace(day=1)
+    year, month = divmod(last_month.year * 12 + last_month.month - 6, 12)
+    first_month = first_month or dt.date(year, month + 1, 1)
+    bronze = _open(spark, folder, settings).bronze()
+    return billing.ar_forecast(silver.normalise(bronze, "invoices", keep=["pulled_at", "record_json"]), first_month, last_month)
+
+
+def combined_customer_exposure(spark, folder, settings=None):
+    """Customers held under several ids, told by similar names, with what they owe together."""
+    bronze = _open(spark, folder, settings).bronze()
+    return customer_names.combined_customer_exposure(versions.latest_silver(bronze, "customers"), versions.latest_silver(bronze, "invoices"))
+
+
+def kpi_restatements(spark, folder, settings=None):
+    """How far each site-day's delivery figures have moved since they were first reported."""
+    tickets = silver.normalise(_open(spark, folder, settings).bronze(), "tickets", keep=["pulled_at"])
+    landed = tickets.withColumn("landed_on", F.to_date("bronze_pulled_at"))
+    return dispatch.kpi_restatements(dispatch.delivery_metrics(landed, _settings(settings).late_sla_minutes, keep=("landed_on",)))
+
+
 def load_lifecycle(spark, folder, settings=None):
     """Every load from order to pay, with the stage it has reached."""
     bronze = _open(spark, folder, settings).bronze()
@@ -452,6 +477,11 @@ def schema_drift_between_versions(spark, folder, settings=None):
     return drift.schema_drift_between_versions(_open(spark, folder, settings).table("schema_snapshots"))
 
 
+def renamed_schema_fields(spark, folder, settings=None):
+    """Fields that a candidate schema lacks, each with the new field it was most likely renamed to."""
+    return drift.renamed_schema_fields(_open(spark, folder, settings).table("schema_snapshots"))
+
+
 # -- ingest ---------------------------------------------------------------------
 
 def sync_windows(spark, folder, settings=None):

@@ -74,3 +74,15 @@ def test_drift_between_versions(spark):
         (2, 1, 1, "Type removed: Empty"), (2, 1, 2, "Type removed: Truck"),
         (2, 1, 3, "Field removed: Ticket.net"), (2, 1, 4, "Field removed: Truck.id"),
         (3, 2, 1, "Field removed: Ticket.gross")]
+
+
+def test_renamed_fields(spark):
+    # Made-up schemas: two old names compete for one new one, one changes only in case, one is truly gone.
+    before = snap([{"name": "T", "fields": [{"name": n} for n in ("netWeight", "netWeigh", "plant", "id", "hauler", "same")]},
+                   {"name": "Gone", "fields": [{"name": "x"}]}])
+    after = snap([{"name": "T", "fields": [{"name": n} for n in ("netWeights", "netWeight2", "ID", "yardNumber", "same")]}])
+    df = frame(spark, [(1, "t", dt.datetime(2026, 1, 1), "baseline", before), (2, "t", dt.datetime(2026, 1, 2), "candidate", after),
+                       (3, "t", dt.datetime(2026, 1, 3), "candidate", ""), (4, "t", dt.datetime(2026, 1, 3), "candidate", before)])
+    got = {(r.snapshot_id, r.tenant, r.type_name, r.old_field): (r.new_field, r.edits) for r in drift.renamed_schema_fields(df).collect()}
+    assert got == {(2, "t", "T", "netWeight"): ("netWeight2", 1), (2, "t", "T", "netWeigh"): ("netWeights", 2),
+                   (2, "t", "T", "plant"): (None, None), (2, "t", "T", "id"): ("ID", 0), (2, "t", "T", "hauler"): (None, None)}
