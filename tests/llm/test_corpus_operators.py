@@ -105,6 +105,25 @@ def test_repeated_passages_match_a_count_of_every_run(documents, texts, nothing)
     assert substring_dedup.without_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("block_bytes", [substring_dedup.BLOCK_BYTES, 3000])
+def test_factors_stand_word_for_word_in_their_sources(documents, texts, monkeypatch, block_bytes):
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", block_bytes)
+    split = [SPACED.findall(text or "") for text in texts]
+    seen = Counter(tuple(w[i : i + 35]) for w in split for i in range(len(w) - 34))
+    kept = substring_dedup.without_repeats(documents, digest=True).cache()
+    gone = defaultdict(set)
+    for r in substring_dedup.passage_sources(kept).collect():
+        assert (r.doc_id, r.at) != (r.source_id, r.source_at) and r.words >= 35
+        assert split[r.doc_id][r.at : r.at + r.words] == split[r.source_id][r.source_at : r.source_at + r.words]
+        gone[r.doc_id].update(range(r.at, r.at + r.words))
+    for r in kept.collect():
+        w = split[r.doc_id]
+        assert gone[r.doc_id] == {j for i in range(len(w) - 34) if seen[tuple(w[i : i + 35])] > 1 for j in range(i, i + 35)}
+        left = " ".join(x for j, x in enumerate(w) if j not in gone[r.doc_id])
+        assert (r.n_removed, r.kept) == (len(gone[r.doc_id]), hashlib.sha256(left.encode()).hexdigest())
+    assert len(gone) > 90
+
+
 @pytest.mark.parametrize("crowded", [simhash.CROWDED, -100])
 def test_simhash_groups_match_all_pairs(documents, texts, nothing, monkeypatch, crowded):
     monkeypatch.setattr(simhash, "CROWDED", crowded)  # below zero, every fingerprint takes the way of single flips
