@@ -6,11 +6,14 @@ rules do: frequent combinations of host and path parts that nearly always were
 blocked among the addresses already judged. A mined rule must name a site, which
 is the part of the host before its public ending, and a part of the path. So it
 carries a verdict over to the same section of a site's mirrors, and never
-condemns a language, a top-level domain or all of a site.
+condemns a language, a top-level domain or all of a site. Besides these it may
+name one more part of the host, or the next part of the path: with longer rules,
+their number would double with every part of a deep path.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 
@@ -52,24 +55,41 @@ def _written(rules: Sequence[tuple[str, str]]):
     return F.array_max(F.array(*fits))
 
 
-def _tokens():
-    """The site, and parts of host and path that a rule may name; other numbers say nothing about a site."""
-    def parts(column: str, split: str, prefix: str):
-        named = F.filter(F.split(column, split), lambda x: x.rlike("[^0-9]"))
-        return F.transform(named, lambda x: F.concat(F.lit(prefix), x))
-    name = F.regexp_extract("host", SITE, 1)
-    site = F.when(name != "", F.array(F.concat(F.lit("site:"), name))).otherwise(F.array().cast("array<string>"))
-    return F.array_distinct(F.concat(site, parts("host", r"\.", "host:"), parts("path", r"[/.]", "path:")))
+def _site():
+    """The part of ``host`` that names a site; null if there is none."""
+    return F.nullif(F.regexp_extract("host", SITE, 1), F.lit(""))
+
+
+def _sections():
+    """What a rule may say of an address besides its site: ``/part``, ``/part/next part`` or ``host part/part``.
+
+    Parts that are numbers are left out.
+    """
+    host, path = (F.filter(F.split(column, split), lambda x: x.rlike("[^0-9]")) for column, split in (("host", r"\."), ("path", r"[/.]")))
+    slash = F.lit("/")
+    alone = F.transform(path, lambda part: F.concat(slash, part))
+    pairs = F.transform(path, lambda part, k: F.concat(slash, part, slash, F.get(path, k + 1)))
+    hosted = F.flatten(F.transform(host, lambda name: F.transform(path, lambda part: F.concat(name, slash, part))))
+    return F.array_distinct(F.array_compact(F.concat(alone, pairs, hosted)))
 
 
 def mined_rules(judged: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
-    """Combinations of ``tokens`` that were ``blocked``: ``antecedent``, ``confidence``, and ``site``, the site it names."""
-    items = judged.select(F.when(F.col("blocked"), F.array_append("tokens", BLOCKED)).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)
-    site = F.filter("antecedent", lambda token: token.startswith("site:"))
-    return (model.associationRules.where(F.col("consequent")[0] == BLOCKED)
-            .where((F.size(site) > 0) & F.exists("antecedent", lambda token: token.startswith("path:")))
-            .select("antecedent", "confidence", site[0].alias("site")))
+    """Each ``site`` and ``section`` whose addresses were ``blocked``, with ``confidence``.
+
+    ``judged`` has the ``site``, the ``sections`` and the verdict of each address. At least the share ``support`` of all
+    of them must be blocked by a rule, and of those that it fits at least the share ``confidence``.
+    """
+    rows, pairs = judged.agg(F.count("*"), F.sum(F.when(F.col("site").isNotNull(), F.size("sections")))).first()
+    site = F.concat(F.lit("site:"), "site")
+    items = (judged.where("site IS NOT NULL").select("blocked", site.alias("site"), F.explode("sections").alias("section"))
+             .select(F.when(F.col("blocked"), F.array("site", "section", F.lit(BLOCKED))).otherwise(F.array("site", "section")).alias("items")))
+    # An address gives one row of items for each section; the least count stays that of addresses.
+    least = (max(1, math.ceil(support * rows)) - 0.5) / max(1, pairs or 0)
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, least), minConfidence=confidence).fit(items)
+    section = F.filter("antecedent", lambda item: item.contains("/"))
+    named = F.filter("antecedent", lambda item: ~item.contains("/"))
+    return (model.associationRules.where((F.col("consequent")[0] == BLOCKED) & (F.size(section) > 0) & (F.size(named) > 0))
+            .select(F.substring(named[0], len("site:") + 1, 2**31 - 1).alias("site"), section[0].alias("section"), "confidence"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, page_id: str = "page_id", url: str = "url",
@@ -80,17 +100,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, page_
     address no rule is mined and the rest is allowed. Repeated rows are judged one by one, other columns ignored.
     """
     parted = _with_parts(pages.select(F.col(page_id).alias("id"), F.col(url).alias("url")), "url").drop("url")
-    ruled = parted.withColumns({"decided": _written(rules), "tokens": _tokens()})
-    judged = ruled.where("decided IS NOT NULL").select("tokens", (F.col("decided.verdict") == "block").alias("blocked"))
+    ruled = parted.withColumns({"decided": _written(rules), "site": _site(), "sections": _sections()})
+    judged = ruled.where("decided IS NOT NULL").select("site", "sections", (F.col("decided.verdict") == "block").alias("blocked"))
     mined = mined_rules(judged, support, confidence)
-    # An address meets only the rules of its site. Their number is bounded by the support, not by the addresses.
-    known = mined.groupBy("site").agg(F.collect_list("antecedent").alias("antecedents"))
-    open_tokens = ruled.where("decided IS NULL").select("tokens").distinct()
-    blocked = (open_tokens.join(F.broadcast(known), F.get("tokens", F.lit(0)) == F.col("site"))
-               .where(F.exists("antecedents", lambda rule: F.size(F.array_except(rule, F.col("tokens"))) == 0))
-               .select("tokens", F.lit("block").alias("mined")))
-    verdict = F.coalesce("decided.verdict", "mined", F.lit("allow"))
-    return (ruled.join(blocked, "tokens", "left")
+    # One row for each site with rules. Their number is bounded by the support, not by the addresses.
+    known = mined.groupBy("site").agg(F.collect_list("section").alias("blocked"))
+    verdict = F.coalesce("decided.verdict", F.when(F.arrays_overlap("sections", "blocked"), "block"), F.lit("allow"))
+    return (ruled.join(F.broadcast(known), "site", "left")
             .select(F.col("id").alias(page_id), "host", "path", F.col("decided.rule").alias("rule"), verdict.alias("verdict")))
 
 

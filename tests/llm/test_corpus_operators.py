@@ -318,6 +318,29 @@ def test_a_section_of_a_very_common_site_stays_blocked_on_a_mirror(spark):
     assert [got[k] for k in range(400, 405)] == ["block", "allow", "allow", "allow", "allow"]
 
 
+def test_mined_rules_equal_a_count_of_every_site_and_section(spark):
+    pick, rows = random.Random(9), []
+    for _ in range(1500):
+        site, sections = pick.choice(["a", "b", "c", None]), sorted({f"/{pick.choice('pqrs')}", f"/{pick.choice('pqrs')}/x", "m/p"})
+        rows.append((site, sections, pick.random() < (0.97 if site == "a" or "/q" in sections else 0.5)))
+    fits, blocked = Counter(), Counter()
+    for site, sections, verdict in rows:
+        for section in sections if site else ():
+            fits[site, section] += 1
+            blocked[site, section] += verdict
+    wanted = {rule: n / fits[rule] for rule, n in blocked.items() if n >= 0.06 * len(rows) and n / fits[rule] >= 0.9}
+    got = url_filter.mined_rules(spark.createDataFrame(rows, "site string, sections array<string>, blocked boolean"), 0.06, 0.9).collect()
+    assert {(r.site, r.section): pytest.approx(r.confidence) for r in got} == wanted and 3 < len(got) < len(fits)
+
+
+def test_deep_paths_are_judged(spark):
+    deep = "/".join(f"part{k}" for k in range(30))
+    urls = [f"http://big.com/{deep}/{k}" for k in range(60)] + [f"http://site{k}.com/news/" for k in range(300)] + [f"http://big.org/{deep}", "http://big.org/"]
+    frame = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(frame, (("com/", "allow"), ("big.com/part0/", "block"))).collect()}
+    assert (got[0], got[100], got[360], got[361]) == ("block", "allow", "block", "allow")
+
+
 # A page made up for the test.
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a href=/>Home</a></nav>
 <div class="cookie-notice">We use cookies.</div><div id=content><h1>A&amp;B</h1><p>First, long  enough,
