@@ -3,8 +3,11 @@
 Documents with equal texts are linked. From a first spread over all shards,
 every round of label propagation moves the linked rows of a shard towards the
 shard that holds most of their group, as far as that shard has room for linked
-rows. Rows without links fill up what is left, so that the counts of any two
-shards differ by one at most. All steps are joins and aggregations; the tables
+rows. A group that is still spread then, but would fit into one shard, goes to the
+one that holds most of it. Shards that this overfills pass on whole groups to those
+with room; only the group at the edge of what is passed on is split. Rows without
+links fill up what is left, so that the counts of any two shards differ by one at
+most. All steps are joins and aggregations; the tables
 that carry the rounds hold groups by shard, never documents.
 """
 
@@ -18,14 +21,19 @@ from haulkpi.llm.saving import saved
 
 ROUNDS = 4
 FIXED_BYTES = 16  # size of a row besides its text
+TOGETHER = 100_000  # larger groups are dealt to several tasks when rows are numbered
+
+
+def _best(cells: DataFrame) -> DataFrame:
+    """The shard that holds most of each group, as ``goal``, and the number of rows of the ``group``."""
+    votes = cells.groupBy("link", "shard").agg(F.sum("n").alias("votes"))
+    return (votes.groupBy("link").agg(F.max(F.struct("votes", F.xxhash64("link", "shard"), "shard")).alias("best"), F.sum("votes").alias("group"))
+            .select("link", F.col("best.shard").alias("goal"), "group"))
 
 
 def _propagated(cells: DataFrame, shards: int, room: float) -> DataFrame:
     """One round over ``cells`` (``link``, ``start``, ``shard``, ``n``): linked rows move towards their neighbours."""
-    votes = cells.groupBy("link", "shard").agg(F.sum("n").alias("votes"))
-    best = (votes.groupBy("link").agg(F.max(F.struct("votes", F.xxhash64("link", "shard"), "shard")).alias("best"))
-            .select("link", F.col("best.shard").alias("goal")))
-    wishes = cells.join(best, "link")
+    wishes = cells.join(_best(cells), "link")
     stay = wishes.where("shard = goal").groupBy("goal").agg(F.sum("n").alias("staying"))
     come = wishes.where("shard != goal").groupBy("goal").agg(F.sum("n").alias("coming"))
     quota = (come.join(stay, "goal", "left")
@@ -53,8 +61,11 @@ def balanced_shards(documents: DataFrame, shards: int = 40, document_id: str = "
     cells = first.join(linked, "link").select("link", "start", F.col("start").alias("shard"), "n")
     for _ in range(ROUNDS):
         cells = saved(_propagated(cells, shards, total / shards))
-    placed = (rows.join(cells.select("link", "start", "shard"), ["link", "start"], "left")
-              .select("id", "size", "text_crc32", "link", F.coalesce("shard", "start").alias("wish"),
+    whole = F.when(F.col("group") <= total // shards, F.col("goal")).otherwise(F.col("shard"))
+    cells = cells.join(_best(cells), "link").select("link", "start", whole.alias("shard"), "group")
+    lump = F.when(F.col("group") > TOGETHER, F.xxhash64("link", "id")).otherwise(F.col("link"))
+    placed = (rows.join(cells, ["link", "start"], "left")
+              .select("id", "size", "text_crc32", "link", lump.alias("lump"), F.coalesce("shard", "start").alias("wish"),
                       F.col("shard").isNull().alias("free")))
     return _filled(placed, shards, total)
 
@@ -63,18 +74,18 @@ def _filled(placed: DataFrame, shards: int, total: int) -> DataFrame:
     """Move the rows that a shard has too many, those without links first, to shards that have too few."""
     spark = placed.sparkSession
     quota = spark.range(shards).select(F.col("id").cast("int").alias("of"), (F.lit(total // shards) + (F.col("id") < total % shards).cast("long")).alias("quota"))
-    kept = numbered(placed.withColumn("part", 2 * F.col("wish") + F.col("free").cast("int")), "part", ["link", "id"], "number")
+    kept = numbered(placed.withColumn("part", 2 * F.col("wish") + F.col("free").cast("int")), "part", ["link", "id"], "number", ["lump"])
     counts = placed.groupBy("wish").agg(F.count_if(~F.col("free")).alias("linked"), F.count("*").alias("held"))
     room = saved(quota.join(counts, F.col("of") == F.col("wish"), "left")
                  .select("of", "quota", F.coalesce("linked", F.lit(0)).alias("linked"), F.coalesce("held", F.lit(0)).alias("held")))
     place = F.col("number") + F.when(F.col("free"), F.col("linked")).otherwise(0)
     ranked = saved(kept.join(F.broadcast(room), F.col("wish") == F.col("of"))  # one row per shard
-                   .select("id", "size", "text_crc32", "link", "wish", place.alias("slot"), (place >= F.col("quota")).alias("over")))
+                   .select("id", "size", "text_crc32", "link", "lump", "wish", place.alias("slot"), (place >= F.col("quota")).alias("over")))
     missing = F.greatest(F.col("quota") - F.col("held"), F.lit(0))
     upto = F.sum(missing).over(Window.orderBy("of").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     gaps = room.select("of", "held", missing.alias("missing"), upto.alias("upto")).where("missing > 0")
     gaps = gaps.select(F.col("of").alias("shard"), "held", (F.col("upto") - F.col("missing")).alias("since"), "upto")
-    moved = numbered(ranked.where("over").withColumn("all", F.lit(0)), "all", ["link", "id"], "number")
+    moved = numbered(ranked.where("over").withColumn("all", F.lit(0)), "all", ["link", "id"], "number", ["lump"])
     moved = (moved.join(F.broadcast(gaps), (F.col("number") >= F.col("since")) & (F.col("number") < F.col("upto")))
              .select("id", "size", "text_crc32", "shard", (F.col("held") + F.col("number") - F.col("since")).alias("slot")))
     return ranked.where("NOT over").select("id", "size", "text_crc32", F.col("wish").alias("shard"), "slot").union(moved)

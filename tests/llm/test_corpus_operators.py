@@ -198,6 +198,15 @@ def test_shards_are_even_and_keep_copies_together(documents, texts, nothing):
     assert sharding.balanced_shards(nothing).count() == 0
 
 
+@pytest.mark.parametrize("size, shards", [(30, 10), (7, 13)])
+def test_groups_that_fit_stay_whole(spark, size, shards):
+    rows = spark.range(100 * size).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 100).alias("text"))
+    held = defaultdict(set)
+    for r in sharding.balanced_shards(rows, shards=shards).collect():
+        held[r.id % 100].add(r.shard)
+    assert sum(len(x) > 1 for x in held.values()) < shards
+
+
 def test_a_group_of_a_third_of_all_rows_is_spread_evenly(spark):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "same").otherwise(F.col("id").cast("string")).alias("text"))
     sizes = [r["count"] for r in sharding.balanced_shards(rows, shards=11).groupBy("shard").count().collect()]
