@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from haulkpi.operators.customer_names import combined_customer_exposure
+from haulkpi.operators.customer_names import combined_customer_exposure, similar_names
 
 CUSTOMERS = "customer_id string, customer_name string"
 INVOICES = "invoice_id string, customer_id string, open_balance double"
@@ -59,3 +59,12 @@ def test_groups_equal_a_comparison_of_all_names(spark):
 
 def test_no_customers(spark):
     assert combined_customer_exposure(spark.createDataFrame([], CUSTOMERS), spark.createDataFrame([], INVOICES)).count() == 0
+
+
+def test_places_where_parts_are_looked_up_do_not_carry_the_names(spark):
+    names = spark.createDataFrame([("a", "prairie grading and site works of the north"), ("b", "prairie grading and site work of the north")], "node string, name string")
+    pairs = similar_names(names)
+    assert pairs.collect() == [("b", "a")]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    above = [plan[i - 1] for i, line in enumerate(plan) if "Generate explode" in line]
+    assert len(above) == 2 and not any("name#" in line for line in above)
