@@ -71,3 +71,14 @@ def test_every_overdue_visit_is_reported_once_also_across_restarts(spark, landin
 def test_the_landed_table_gives_the_same_reports(spark, sf001, tmp_path):
     wh = Warehouse.open(spark, sf001.replace("sf0.01", "sf0.001"), str(tmp_path))
     assert order(overdue.overdue_yard_visits(wh).collect()) == order(plain_reports(wh.table("bronze_events")))
+
+
+def test_visits_of_a_day_share_a_bounded_number_of_states(spark, tmp_path):
+    came, now = dt.datetime(2026, 1, 5, 6), dt.datetime(2026, 1, 5, 9)
+    records = [{"id": f"T{n}", "truckId": "K", "locationId": "Y", "checkInTimestamp": came.isoformat() + "Z"} for n in range(500)]
+    wh, source = Warehouse.open(spark, "", str(tmp_path / "warehouse")), str(tmp_path / "bronze")
+    bronze_frame(spark, "tickets", records, pulled_at=now).write.parquet(source)
+    stream = overdue.start_overdue_reports(wh, source)
+    stream.awaitTermination()
+    assert stream.lastProgress["stateOperators"][0]["numRowsTotal"] <= overdue.GROUPS_A_DAY
+    assert spark.read.schema(overdue.REPORT).parquet(f"{wh.store.root}/overdue_visits/data").count() == len(records)
