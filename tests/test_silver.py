@@ -92,3 +92,19 @@ def test_numbers_in_text_fields_are_plain_decimals(spark):
     row = one(spark, "tickets", record)
     assert (row.ticket_id, row.order_id, row.customer_id, row.location_id, row.lane_id, row.product_id) \
         == ("12345678.9", "0.00012", "1.5E7", "123456789.5", "1234567890123", "7.25")
+
+
+def test_one_text_that_needs_a_typed_look_leaves_the_others_as_they_are(spark):
+    records = [{"id": "A|{", "orderId": {"id": "x"}, "customerId": 1.5e10, "laneId": "{L}", "productId": "1.5E10", "status": "[open]"},
+               {"id": "B|1.5E10", "order": {"id": [1]}, "customer": {"id": "c|[d]"}, "laneId": "a\n{b", "status": {}}]
+    first, second = silver.normalise(bronze_frame(spark, "tickets", records), "tickets").orderBy("ticket_id").collect()
+    assert (first.ticket_id, first.order_id, first.customer_id) == ("A|{", None, "15000000000")
+    assert (first.lane_id, first.product_id, first.status) == ("{L}", "1.5E10", "[open]")
+    assert (second.ticket_id, second.order_id, second.customer_id) == ("B|1.5E10", None, "c|[d]")
+    assert (second.lane_id, second.status) == ("a\n{b", None)
+
+
+def test_the_typed_row_is_made_without_reading_the_record_again(spark, capsys):
+    silver.normalise(bronze_frame(spark, "tickets", [{"id": "A"}]), "tickets").explain()
+    (made,) = [line for line in capsys.readouterr().out.splitlines() if "Generate inline" in line]
+    assert "ticket_id" in made and "variant_get" not in made
